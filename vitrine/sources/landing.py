@@ -32,6 +32,10 @@ class Sources:
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
         )
 
+    def stored_columns(self, spec: TableSpec) -> list[str]:
+        """Column names of the stored dataset, exactly as written (from its footer)."""
+        return self.spark.read.parquet(f"{self.folder}/{spec.name}.parquet").columns
+
     def customer_landing(self) -> DataFrame:
         return self.table(specs.CUSTOMER_LANDING)
 
