@@ -40,8 +40,10 @@ def active(
 # over them start with ``WITH`` + one or both of these fragments; every source
 # table is a view under its own name.
 
-CURRENT_CUSTOMERS_SQL = """
-current_customers AS (
+def current_customers_sql(name: str = "current_customers", where: str = "TRUE") -> str:
+    """DuckDB fragment: the current customer rows among landing rows matching ``where``."""
+    return f"""
+{name} AS (
     SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
            customer_city, customer_state
     FROM (
@@ -57,9 +59,13 @@ current_customers AS (
         WHERE customer_id IS NOT NULL
           AND customer_unique_id IS NOT NULL
           AND customer_state IS NOT NULL
+          AND ({where})
     ) WHERE rn = 1
 )"""
 
+
+CURRENT_CUSTOMERS_SQL = current_customers_sql()
+
 TIME_COLUMNS = specs.ORDER_TIME_COLUMNS
 
 
@@ -79,27 +85,26 @@ def bad_order_sql() -> str:
     return "(" + " OR ".join(parts) + ")"
 
 
-CURRENT_ORDERS_SQL = (
-    """
-current_orders AS (
-    SELECT order_id, customer_id, NULLIF(order_status, '') AS order_status, """
-    + ", ".join(f"{parsed_time_sql(c)} AS {c}" for c in TIME_COLUMNS)
-    + """
+def current_orders_sql(name: str = "current_orders", where: str = "TRUE") -> str:
+    """DuckDB fragment: the current typed order rows among landing rows matching ``where``."""
+    times = ", ".join(f"{parsed_time_sql(c)} AS {c}" for c in TIME_COLUMNS)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in TIME_COLUMNS)
+    return f"""
+{name} AS (
+    SELECT order_id, customer_id, NULLIF(order_status, '') AS order_status, {times}
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY order_id
             ORDER BY landed_at DESC NULLS LAST, customer_id ASC NULLS LAST,
-                     order_status ASC NULLS LAST, """
-    + ", ".join(f"{c} ASC NULLS LAST" for c in TIME_COLUMNS)
-    + """,
+                     order_status ASC NULLS LAST, {order},
                      source_file ASC NULLS LAST) AS rn
         FROM order_landing
-        WHERE NOT """
-    + bad_order_sql()
-    + """
+        WHERE NOT {bad_order_sql()} AND ({where})
     ) WHERE rn = 1
 )"""
-)
+
+
+CURRENT_ORDERS_SQL = current_orders_sql()
 
 
 def active_sql(as_of: str = "2025-12-31", days: int = specs.DEFAULT_WINDOW_DAYS) -> str:

@@ -12,7 +12,9 @@ from vitrine.jobs.base import (
     CURRENT_ORDERS_SQL,
     active_sql,
     current_customers,
+    current_customers_sql,
     current_orders,
+    current_orders_sql,
 )
 from vitrine.plans import history, ingest, products
 from vitrine.sources.landing import Sources
@@ -79,14 +81,8 @@ ACTIVE_CUSTOMERS_KNOWN_AT_SQL = (
     "WITH "
     + ",".join(
         [
-            CURRENT_CUSTOMERS_SQL.replace(
-                "FROM customer_landing",
-                f"FROM customer_landing WHERE landed_at <= TIMESTAMP '{_KNOWN}'",
-            ).replace("WHERE customer_id IS NOT NULL", "AND customer_id IS NOT NULL"),
-            CURRENT_ORDERS_SQL.replace(
-                "FROM order_landing\n        WHERE NOT",
-                f"FROM order_landing\n        WHERE landed_at <= TIMESTAMP '{_KNOWN}' AND NOT",
-            ),
+            current_customers_sql(where=f"landed_at <= TIMESTAMP '{_KNOWN}'"),
+            current_orders_sql(where=f"landed_at <= TIMESTAMP '{_KNOWN}'"),
             active_sql(as_of="2025-10-01"),
         ]
     )

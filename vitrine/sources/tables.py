@@ -87,30 +87,52 @@ def append_table(df: DataFrame, spec: TableSpec, path: str) -> None:
     _writer(df, spec).mode("append").parquet(path)
 
 
-def register_table(spark: SparkSession, spec: TableSpec, path: str) -> str:
+def register_table(
+    spark: SparkSession,
+    spec: TableSpec,
+    path: str,
+    database_location: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> str:
     """Expose a table folder in the session catalog with its partitions and properties.
 
-    Properties are set after each write because replacing the data does not
-    keep them. Returns the qualified table name.
+    The table is external: it points at ``path`` and dropping it never deletes
+    data. Registering again repoints it. Properties are set after each write
+    because replacing the data does not keep them. Returns the qualified name.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`{where}")
+    qualified = f"{spec.database}.{spec.name}"
+    name = f"`{spec.database}`.`{spec.name}`"
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} is a managed table; refusing to repoint it")
+        spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
     parts = (
         f"PARTITIONED BY ({', '.join(f'`{c}`' for c in spec.partition_by)})"
         if spec.partition_by
         else ""
     )
-    name = f"`{spec.database}`.`{spec.name}`"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet {parts} "
-        f"LOCATION '{path}'"
-    )
-    if spec.properties:
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in spec.properties.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet {parts} LOCATION '{path}'")
+    props = {**spec.properties, **(properties or {})}
+    if props:
+        text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({text})")
     if spec.partition_by:
         sync_partitions(spark, spec)
-    return f"{spec.database}.{spec.name}"
+    return qualified
+
+
+def read_registered(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """Read a registered table through the catalog (only its known partitions)."""
+    df = spark.table(spec.qualified_name)
+    fixes = {
+        c: F.coalesce(F.col(c), F.lit(""))
+        for c in spec.partition_by
+        if not spec.field(c).nullable
+    }
+    return (df.withColumns(fixes) if fixes else df).select(*spec.columns)
 
 
 def sync_partitions(spark: SparkSession, spec: TableSpec) -> None:
