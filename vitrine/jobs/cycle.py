@@ -21,7 +21,7 @@ from vitrine.jobs.base import (
     current_customers_sql,
     current_orders,
 )
-from vitrine.plans import cycle, ingest, insights, publish
+from vitrine.plans import cycle, ingest, insights, publish, upsert
 from vitrine.plans.partitions import append_runs, register_registry
 from vitrine.sources.landing import Sources
 from vitrine.sources.warehouse import Warehouse
@@ -163,3 +163,36 @@ APPEND_AND_SYNC_PARTITIONS_SQL = (
 SELECT customer_state, CAST(count(*) AS BIGINT) AS row_count
 FROM (SELECT * FROM run1 UNION ALL SELECT * FROM run2) GROUP BY customer_state"""
 )
+
+
+def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge customer landing batches in landed_at order; return the table."""
+    landing = Sources(spark, source_dir).customer_landing()
+    return upsert.apply_batches(
+        landing,
+        specs.CUSTOMER,
+        new_warehouse(spark),
+        ingest.customer_is_bad(),
+        ingest.CUSTOMER_ORDER,
+        lambda rows: rows.select(*specs.CUSTOMER.columns),
+        upsert.yearly_boundaries(landing),
+    )
+
+
+def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge order landing batches in landed_at order; return the table."""
+    landing = Sources(spark, source_dir).order_landing()
+    return upsert.apply_batches(
+        landing,
+        specs.ORDERS,
+        new_warehouse(spark),
+        ingest.order_is_bad(),
+        ingest.ORDER_ORDER,
+        ingest.type_orders,
+        upsert.yearly_boundaries(landing),
+    )
+
+
+UPSERT_CUSTOMERS_SQL = INGEST_CUSTOMERS_SQL
+
+UPSERT_ORDERS_SQL = INGEST_ORDERS_SQL

@@ -135,6 +135,25 @@ def read_registered(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return (df.withColumns(fixes) if fixes else df).select(*spec.columns)
 
 
+def _same_location(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.removeprefix("file:").rstrip("/")
+
+    return norm(a) == norm(b)
+
+
+def ensure_registered(
+    spark: SparkSession, spec: TableSpec, path: str, database_location: str | None = None
+) -> str:
+    """Register ``spec`` at ``path`` unless the catalog already points there."""
+    if spark.catalog.tableExists(spec.qualified_name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{spec.database}`.`{spec.name}`").collect()
+        where = next((r.data_type for r in rows if r.col_name == "Location"), None)
+        if where is not None and _same_location(where, path):
+            return spec.qualified_name
+    return register_table(spark, spec, path, database_location)
+
+
 def sync_partitions(spark: SparkSession, spec: TableSpec) -> None:
     """Add catalog partitions for new folders and drop those whose folders are gone."""
     spark.sql(f"MSCK REPAIR TABLE `{spec.database}`.`{spec.name}` SYNC PARTITIONS")
