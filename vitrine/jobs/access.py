@@ -131,3 +131,6 @@ SELECT CAST(requested_at AS DATE) AS request_date, principal, CAST(count(*) AS B
        CAST(count(*) FILTER (WHERE decision = 'denied') AS BIGINT) AS denied
 FROM (SELECT DISTINCT * FROM a) GROUP BY 1, 2"""
 )
+
+# Each distinct request once, as the continuous audit keeps it.
+AUDIT_ACCESS_SQL_DISTINCT = "SELECT DISTINCT * FROM (" + AUDIT_ACCESS_SQL + ")"

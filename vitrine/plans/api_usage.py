@@ -54,10 +54,14 @@ def latency_percentiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def latency_goal_breaches(calls: DataFrame) -> DataFrame:
     """Per route and day: calls, calls slower than the goal, and timeouts."""
+    return breach_counts(distinct_calls(calls))
+
+
+def breach_counts(calls: DataFrame) -> DataFrame:
+    """Per route and day counts over calls that are already distinct."""
     lat = F.col("latency_ms")
     return (
-        distinct_calls(calls)
-        .groupBy("route", F.to_date("called_at").alias("call_date"))
+        calls.groupBy("route", F.to_date("called_at").alias("call_date"))
         .agg(
             F.count(F.lit(1)).alias("calls"),
             F.count_if(lat > specs.LATENCY_GOAL_MS).alias("slow"),

@@ -127,16 +127,22 @@ def current_orders(landing: DataFrame) -> DataFrame:
     return type_orders(best)
 
 
+def customer_reasons() -> Column:
+    """Names of the ingest rules a landed customer row breaks."""
+    return broken_rules(customer_ingest_rules())
+
+
+def order_reasons() -> Column:
+    """Names of the rules a landed order row breaks (each name once)."""
+    return F.array_distinct(broken_rules(order_landing_rules()))
+
+
 def quarantined_customers(landing: DataFrame) -> DataFrame:
-    rules = customer_ingest_rules()
-    return landing.where(_any_broken(rules)).withColumn("reasons", broken_rules(rules))
+    return landing.where(customer_is_bad()).withColumn("reasons", customer_reasons())
 
 
 def quarantined_orders(landing: DataFrame) -> DataFrame:
-    rules = order_landing_rules()
-    return landing.where(_any_broken(rules)).withColumn(
-        "reasons", F.array_distinct(broken_rules(rules))
-    )
+    return landing.where(order_is_bad()).withColumn("reasons", order_reasons())
 
 
 # ---------------------------------------------------------------- jobs
