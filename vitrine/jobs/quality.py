@@ -344,3 +344,27 @@ CHECK_REQUIRED_COLUMNS_SQL = (
     )
     + ")"
 )
+
+
+def _reduced(name: str, sql: str, subject: str, passed: str = "passed") -> str:
+    return f"SELECT '{name}' AS check_name, {subject} AS subject, {passed} AS passed FROM ({sql})"
+
+
+RUN_CHECKS_SQL = "\nUNION ALL\n".join(
+    [
+        _reduced("check_row_count", CHECK_ROW_COUNT_SQL, "entity"),
+        _reduced("check_unique", CHECK_UNIQUE_SQL, "subject"),
+        _reduced("check_total", CHECK_TOTAL_SQL, "CAST(NULL AS VARCHAR)"),
+        _reduced("check_populated", CHECK_POPULATED_SQL, "subject"),
+        _reduced("check_window", CHECK_WINDOW_SQL, "CAST(NULL AS VARCHAR)"),
+        _reduced("check_references", CHECK_REFERENCES_SQL, "CAST(NULL AS VARCHAR)"),
+        _reduced("check_last_purchase", CHECK_LAST_PURCHASE_SQL, "CAST(NULL AS VARCHAR)"),
+        _reduced("check_active_count", CHECK_ACTIVE_COUNT_SQL, "CAST(NULL AS VARCHAR)"),
+        _reduced(
+            "check_contract",
+            CHECK_CONTRACT_SQL,
+            "product || '/' || rule || '/' || coalesce(column_name, '')",
+            "violations = 0",
+        ),
+    ]
+)
