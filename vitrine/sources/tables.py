@@ -21,8 +21,8 @@ class EmptyResultError(ValueError):
     """Raised instead of replacing a table with nothing."""
 
 
-def _writer(df: DataFrame, spec: TableSpec):
-    if spec.partition_by:
+def _writer(df: DataFrame, spec: TableSpec, rebalance: bool = True):
+    if spec.partition_by and rebalance:
         # Hash on the partition columns so each task writes few folders, and let
         # adaptive execution split a partition that a hot state makes too large.
         df = df.hint("rebalance", *spec.partition_by)
@@ -73,8 +73,10 @@ def replace_table(
             raise EmptyResultError(f"{spec.name}: no rows to publish; previous table kept")
     else:
         check(staged)
+    # Staged files already sit in one folder per partition value, so each read
+    # task writes a single partition: the copy needs no shuffle.
     (
-        _writer(read_table(spark, spec, staging), spec)
+        _writer(read_table(spark, spec, staging), spec, rebalance=False)
         .option("partitionOverwriteMode", "static")
         .mode("overwrite")
         .parquet(path)

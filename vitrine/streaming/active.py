@@ -45,13 +45,26 @@ def _rank(landed_us, values) -> tuple:
 
 
 def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v
+    # Arrow hands missing strings to pandas as None, occasionally as NaN.
+    return None if v is None or v != v else v
+
+
+def _versions(pdf: pd.DataFrame):
+    """Yield (rank, landed, values, purchase) for each row, reading columns once."""
+    landed_col = pdf["landed_us"].tolist()
+    value_cols = [pdf[c].tolist() for c in _TIE_COLUMNS]
+    purchase_col = pdf["purchase_us"].tolist()
+    for i, landed in enumerate(landed_col):
+        landed = None if landed is None or landed != landed else int(landed)
+        values = [_clean(col[i]) for col in value_cols]
+        purchase = purchase_col[i]
+        purchase = None if purchase is None or purchase != purchase else int(purchase)
+        yield _rank(landed, values), landed, values, purchase
 
 
 def order_versions(cutoff_us: int):
     """State function: per order, emit purchase deltas when its current version changes."""
+    buyer_at = _TIE_COLUMNS.index("customer_id")
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         stored = None
@@ -60,26 +73,20 @@ def order_versions(cutoff_us: int):
             values, purchase = list(rest[:-1]), rest[-1]
             stored = (_rank(landed, values), landed, values, purchase)
         best = stored
-        cols = ["landed_us", *_TIE_COLUMNS, "purchase_us"]
         for pdf in batches:
-            for landed, *rest in pdf[cols].itertuples(index=False, name=None):
-                landed = None if pd.isna(landed) else int(landed)
-                values = [_clean(v) for v in rest[:-1]]
-                purchase = None if pd.isna(rest[-1]) else int(rest[-1])
-                cand = (_rank(landed, values), landed, values, purchase)
+            for cand in _versions(pdf):
                 if best is None or cand[0] < best[0]:
                     best = cand
         if best is stored:
             return
         state.update((best[1], *best[2], best[3]))
-        buyer_at = _TIE_COLUMNS.index("customer_id")
-        rows = []
+        buyers, times, deltas = [], [], []
         if stored is not None and stored[3] is not None and stored[3] >= cutoff_us:
-            rows.append((stored[2][buyer_at], stored[3], -1))
+            buyers.append(stored[2][buyer_at]), times.append(stored[3]), deltas.append(-1)
         if best[3] is not None and best[3] >= cutoff_us:
-            rows.append((best[2][buyer_at], best[3], 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=["customer_id", "purchase_us", "delta"])
+            buyers.append(best[2][buyer_at]), times.append(best[3]), deltas.append(1)
+        if buyers:
+            yield pd.DataFrame({"customer_id": buyers, "purchase_us": times, "delta": deltas})
 
     return update
 

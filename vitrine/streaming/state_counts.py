@@ -34,11 +34,14 @@ def _rank(landed_us, values) -> tuple:
     return head + tuple((v is None, v or "") for v in values)
 
 
-def _best_landed(pdf: pd.DataFrame) -> tuple:
+def _best_landed(pdf: pd.DataFrame) -> tuple | None:
+    """The best landed row of a batch, reading each column once."""
+    landed_col = pdf["landed_us"].tolist()
+    value_cols = [pdf[c].tolist() for c in _TIE_COLUMNS]
     best = None
-    for landed, *values in pdf[["landed_us", *_TIE_COLUMNS]].itertuples(index=False, name=None):
-        landed = None if pd.isna(landed) else int(landed)
-        values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in values]
+    for i, landed in enumerate(landed_col):
+        landed = None if landed is None or landed != landed else int(landed)
+        values = [None if (v := col[i]) is None or v != v else v for col in value_cols]
         cand = (_rank(landed, values), landed, values)
         if best is None or cand[0] < best[0]:
             best = cand
@@ -66,8 +69,9 @@ def customer_moves(
     new = best[2][state_at]
     if stored is not None and old == new:
         return
-    rows = ([(old, -1)] if stored is not None else []) + [(new, 1)]
-    yield pd.DataFrame(rows, columns=["customer_state", "delta"])
+    states = ([old] if stored is not None else []) + [new]
+    deltas = ([-1] if stored is not None else []) + [1]
+    yield pd.DataFrame({"customer_state": states, "delta": deltas})
 
 
 def count_states(
