@@ -109,7 +109,16 @@ def _compare(spark, folder, name):
         assert got == want, f"{name}: order differs"
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+# Jobs that write tables are slow to set up; the odd copy (nulls, repeats,
+# repeated keys) is the stricter input, so they run on that copy only.
+WRITING = {
+    "ingest_customers", "ingest_orders", "publish_customers_by_state",
+    "publish_active_customers", "snapshot_counts", "publish_metrics", "daily_cycle",
+    "append_and_sync_partitions", "upsert_customers", "upsert_orders",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - WRITING))
 def test_small(spark, small_dir, name):
     _compare(spark, small_dir, name)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck
 from vitrine import specs
 from vitrine.jobs import access, history, products, reports, serving
-from vitrine.plans import api_usage, ingest, insights, publish
+from vitrine.plans import ingest, insights, publish
 from vitrine.plans import history as history_plans
 from vitrine.plans import products as product_plans
 from vitrine.sources.landing import Sources

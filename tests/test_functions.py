@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.functions.states import classify_state, clean_state, is_two_capitals, strip_ws
 from vitrine.functions.times import days_between, parse_landing_time

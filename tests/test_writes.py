@@ -11,7 +11,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import landing_customers, landing_orders, rows_of
 from vitrine import specs

@@ -11,7 +11,6 @@ from vitrine.jobs.base import (
     CURRENT_CUSTOMERS_SQL,
     CURRENT_ORDERS_SQL,
     WITH_BOTH,
-    active_sql,
     bad_order_sql,
     by_state_sql,
 )
