@@ -180,3 +180,39 @@ def test_upsert_reapplying_changes_nothing_and_resumes(spark):
     assert [r.order_status for r in after.collect()] == ["delivered"]
     files = os.listdir(wh.path(specs.ORDERS).removeprefix("file:"))
     assert "order_status=created" not in files
+
+
+def _csv(folder: str, name: str, text: str) -> str:
+    path = os.path.join(folder, name)
+    os.makedirs(path)
+    with open(os.path.join(path, "orders.csv"), "w") as f:
+        f.write(text)
+    return path
+
+
+ORDER_HEADER = ",".join(specs.ORDER_COLUMNS) + "\n"
+
+
+def test_order_csv_to_typed_table(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # Made-up order rows; the second has an impossible date and is quarantined.
+    path = _csv(folder, "good", ORDER_HEADER
+                + "o1,c1,delivered,2024-06-01 10:00:00,,,,2024-06-09 00:00:00\n"
+                + "o2,c1,created,2024-02-30 10:00:00,,,,2024-03-09 00:00:00\n")
+    wh = _wh(spark)
+    table, report = ingest.ingest_orders(
+        read_landing_csv(spark, path, specs.ORDER_COLUMNS),
+        wh.path(specs.ORDERS), wh.quarantine(specs.ORDERS))
+    row = table.first()
+    assert (row.order_id, row.order_purchase_timestamp) == ("o1", dt.datetime(2024, 6, 1, 10))
+    assert report.rows_quarantined == 1 and table.count() == 1
+    before = _sorted(table)
+    header_only = _csv(folder, "header_only", ORDER_HEADER)
+    with pytest.raises(EmptyResultError):
+        ingest.ingest_orders(read_landing_csv(spark, header_only, specs.ORDER_COLUMNS),
+                             wh.path(specs.ORDERS), wh.quarantine(specs.ORDERS))
+    short = _csv(folder, "short", ORDER_HEADER + "o3,c1,delivered\n")
+    with pytest.raises(Exception):
+        ingest.ingest_orders(read_landing_csv(spark, short, specs.ORDER_COLUMNS),
+                             wh.path(specs.ORDERS), wh.quarantine(specs.ORDERS))
+    assert _sorted(read_table(spark, specs.ORDERS, wh.path(specs.ORDERS))) == before
