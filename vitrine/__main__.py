@@ -1,8 +1,9 @@
 """Command line: run the daily cycle or any job over a landing folder.
 
-    spark-submit -m vitrine cycle --source /data/landing [--as-of 2025-12-31] [--days 90]
-    spark-submit -m vitrine run active_customers --source /data/landing --output /data/out/active
+    python -m vitrine cycle --source /data/landing [--as-of 2025-12-31] [--days 90]
+    python -m vitrine run active_customers --source /data/landing --output /data/out/active
 
+On a cluster, submit this file with ``spark-submit --py-files vitrine.zip``.
 ``run`` writes the job's result as Parquet to ``--output`` (or shows the first
 rows when no output is given). Jobs are looked up by name in ``vitrine.jobs``.
 """
