@@ -34,6 +34,9 @@ CASES = {
         products.preview_active_customers, products.PREVIEW_ACTIVE_CUSTOMERS_SQL),
     "active_persons_by_state": (
         products.active_persons_by_state, products.ACTIVE_PERSONS_BY_STATE_SQL),
+    "late_deliveries": (products.late_deliveries, products.LATE_DELIVERIES_SQL),
+    "customers_by_city": (products.customers_by_city, products.CUSTOMERS_BY_CITY_SQL),
+    "orders_by_status_month": (products.orders_by_status_month, products.ORDERS_BY_STATUS_MONTH_SQL),
     "validate_customer_landing": (
         reports.validate_customer_landing, reports.VALIDATE_CUSTOMER_LANDING_SQL),
     "validate_order_landing": (reports.validate_order_landing, reports.VALIDATE_ORDER_LANDING_SQL),

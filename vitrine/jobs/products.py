@@ -16,9 +16,10 @@ from vitrine.jobs.base import (
     active,
     active_sql,
     by_state,
+    current_customers,
     current_orders,
 )
-from vitrine.plans import insights, products
+from vitrine.plans import insights, products, registry_products
 
 
 def last_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,3 +185,56 @@ SELECT customer_state, CAST(count(*) AS BIGINT) AS active_ids,
        CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS persons
 FROM active GROUP BY customer_state"""
 )
+
+
+def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders that arrived after the promised date, with the buyer's state."""
+    return registry_products.late_deliveries(
+        current_orders(spark, source_dir), current_customers(spark, source_dir)
+    )
+
+
+def customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per state and city."""
+    return registry_products.customers_by_city(current_customers(spark, source_dir))
+
+
+def orders_by_status_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per status and purchase month."""
+    return registry_products.orders_by_status_month(current_orders(spark, source_dir))
+
+
+LATE_DELIVERIES_SQL = (
+    "WITH "
+    + CURRENT_CUSTOMERS_SQL
+    + ","
+    + CURRENT_ORDERS_SQL
+    + """
+SELECT o.order_id, o.customer_id, c.customer_state, o.order_status, o.order_purchase_timestamp,
+       o.order_estimated_delivery_date, o.order_delivered_customer_date,
+       CAST(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                      CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER) AS dias_atraso,
+       DATE '2025-12-31' AS data_referencia
+FROM current_orders o LEFT JOIN current_customers c USING (customer_id)
+WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+  AND date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                CAST(o.order_delivered_customer_date AS DATE)) > 0"""
+)
+
+CUSTOMERS_BY_CITY_SQL = (
+    "WITH "
+    + CURRENT_CUSTOMERS_SQL
+    + """
+SELECT customer_state, customer_city, CAST(count(*) AS BIGINT) AS total_clientes,
+       DATE '2025-12-31' AS data_referencia
+FROM current_customers GROUP BY customer_state, customer_city"""
+)
+
+ORDERS_BY_STATUS_MONTH_SQL = (
+    "WITH "
+    + CURRENT_ORDERS_SQL
+    + """
+SELECT order_status, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS orders
+FROM current_orders GROUP BY 1, 2"""
+)
