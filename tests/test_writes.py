@@ -216,3 +216,21 @@ def test_order_csv_to_typed_table(spark):
         ingest.ingest_orders(read_landing_csv(spark, short, specs.ORDER_COLUMNS),
                              wh.path(specs.ORDERS), wh.quarantine(specs.ORDERS))
     assert _sorted(read_table(spark, specs.ORDERS, wh.path(specs.ORDERS))) == before
+
+
+def test_register_product_tables_from_registry(spark, small_dir):
+    from vitrine.jobs.cycle import register_product_tables
+
+    rows = {r.table_name: r for r in register_product_tables(spark, small_dir).collect()}
+    registry = {r.table_name: r for r in spark.read.parquet(
+        f"{small_dir}/product_registry.parquet").collect()}
+    listed = {t for t, r in registry.items() if r.kind in ("product", "internal")}
+    assert set(rows) == listed
+    known = {"customer", "orders", "clientes_por_estado_v1", "clientes_ativos_v1"}
+    assert {t for t, r in rows.items() if r.registered} == known & listed
+    for t in known & listed:
+        props = rows[t].properties
+        assert props["product_owner"] == registry[t].owner
+        assert spark.catalog.tableExists(f"{rows[t].database}.{t}")
+    active = spark.table("clientes_domain.clientes_ativos_v1")
+    assert active.count() > 0 and "customer_state" in active.columns
