@@ -88,3 +88,11 @@ def test_days_between_ignores_time_of_day(spark):
     )
     got = [r.d for r in df.select(days_between(dt.date(2024, 6, 30), "t").alias("d")).collect()]
     assert got == [1, 90, -2]
+
+
+@pytest.mark.parametrize("raw", [" sp ", "sp\u3000", "\u00a0SP\n", "sp\x1c", "s p", ""])
+def test_parameter_and_column_cleaning_agree(spark, raw):
+    from vitrine.functions.states import clean_code
+
+    df = spark.createDataFrame([(raw,)], "s string")
+    assert clean_code(raw) == df.select(clean_state("s").alias("c")).first().c

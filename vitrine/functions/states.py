@@ -15,6 +15,15 @@ from vitrine.specs import STATE_CODES
 # line and paragraph separator. Spark's trim() only removes the space character.
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
+# The same characters as a Python string, for cleaning request parameters:
+# U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,6 +34,12 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"\A{_WS}+|{_WS}+\z", "")
 
 
+def clean_code(text: str) -> str | None:
+    """Python form of ``clean_state`` for a single parameter value."""
+    code = text.strip(WHITE_SPACE).upper()
+    return code if code in STATE_CODES else None
+
+
 def is_state_code(c: Column | str) -> Column:
     """True when the value is exactly one of the 27 codes, as stored."""
     return _col(c).isin(STATE_CODES)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import specs
-from vitrine.functions.states import classify_state, clean_state
+from vitrine.functions.states import classify_state, clean_code, clean_state
 
 SERVE_ACTIVE_COLUMNS = [
     "customer_id",
@@ -31,8 +31,8 @@ def parse_estado(estado: str | None) -> str | None:
     """Clean a raw ``estado`` parameter: None stays None, else a valid code or raise."""
     if estado is None:
         return None
-    code = estado.strip().upper()
-    if code not in specs.STATE_CODES:
+    code = clean_code(estado)
+    if code is None:
         raise InvalidRequest(f"invalid state parameter {estado!r}; use a code such as SP")
     return code
 
