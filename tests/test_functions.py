@@ -1,4 +1,8 @@
-"""Column expressions: landing-time parsing and state-code cleaning."""
+"""Column expressions: landing-time parsing and state-code cleaning.
+
+The malformed times and state values (including the injection-like text) are
+made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -68,6 +68,9 @@ CURRENT_CUSTOMERS_SQL = current_customers_sql()
 
 TIME_COLUMNS = specs.ORDER_TIME_COLUMNS
 
+# The state codes as a DuckDB list literal.
+STATE_CODES_SQL = "(" + ", ".join(f"'{c}'" for c in specs.STATE_CODES) + ")"
+
 
 def parsed_time_sql(column: str) -> str:
     """DuckDB expression: a landing time text parsed, or null when it does not parse."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.jobs.base import (
     CURRENT_CUSTOMERS_SQL,
     CURRENT_ORDERS_SQL,
+    STATE_CODES_SQL,
     TIME_COLUMNS,
     bad_order_sql,
     current_customers,
@@ -79,10 +80,7 @@ def approx_persons_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each exact job above returns.
 
-_STATE_CODES_SQL = (
-    "('AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB',"
-    "'PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO')"
-)
+_STATE_CODES_SQL = STATE_CODES_SQL
 
 VALIDATE_CUSTOMER_LANDING_SQL = f"""
 SELECT customer_id, source_file, landed_at, 'null_customer_id' AS rule, CAST(NULL AS VARCHAR) AS value

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.jobs.base import WITH_ACTIVE, WITH_BOTH, WITH_BY_STATE, active, by_state
+from vitrine.jobs.base import (
+    STATE_CODES_SQL,
+    WITH_ACTIVE,
+    WITH_BOTH,
+    WITH_BY_STATE,
+    active,
+    by_state,
+)
 from vitrine.plans import api_usage, serving
 from vitrine.sources.landing import Sources
 
@@ -65,10 +72,7 @@ def api_usage_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each exact job above returns.
 
-_CODES = (
-    "('AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB',"
-    "'PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO')"
-)
+_CODES = STATE_CODES_SQL
 _WS = "[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]"
 _CLEAN = f"upper(regexp_replace(estado, '^{_WS}+|{_WS}+$', '', 'g'))"
 _ESTADO_CLEAN = f"CASE WHEN {_CLEAN} IN {_CODES} THEN {_CLEAN} END"
