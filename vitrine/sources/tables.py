@@ -57,7 +57,7 @@ def replace_table(
     path: str,
     check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``df``; return the staged result.
+    """Replace the table at ``path`` with ``df``; return the table read back.
 
     ``check`` receives the staged data and raises to abort; by default an
     empty result aborts. Nothing under ``path`` changes unless every check
