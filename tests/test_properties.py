@@ -96,3 +96,37 @@ def test_daily_active_counts_matches_brute_force(spark, data):
                 want[(day, s)] = want.get((day, s), 0) + 1
         day += dt.timedelta(days=1)
     assert got == want
+
+
+LANDINGS = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
+landed_customers = st.lists(
+    st.tuples(
+        st.sampled_from(["c1", "c2", "c3"]),
+        st.sampled_from(["u1", "u2", None]),
+        st.sampled_from(["SP", "RJ", " sp ", ""]),
+        st.sampled_from(LANDINGS),
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=landed_customers, cuts=st.sets(st.sampled_from(LANDINGS[:-1])))
+def test_merging_any_split_equals_ingest(spark, data, cuts):
+    from vitrine import specs
+    from vitrine.plans import ingest, upsert
+    from vitrine.sources.warehouse import Warehouse
+    from vitrine.sources.workspace import new_run_dir
+
+    rows = [(c, u, "01310", "x", s, "f.csv", t) for c, u, s, t in data]
+    landing = spark.createDataFrame(rows, specs.CUSTOMER_LANDING.schema)
+    if landing.where(~ingest.customer_is_bad()).isEmpty():
+        return
+    merged = upsert.apply_batches(
+        landing, specs.CUSTOMER, Warehouse(new_run_dir(spark, "test-merge")),
+        ingest.customer_is_bad(), ingest.CUSTOMER_ORDER,
+        lambda r: r.select(*specs.CUSTOMER.columns), sorted(cuts),
+    )
+    want = {tuple(r) for r in ingest.current_customers(landing).collect()}
+    assert {tuple(r) for r in merged.collect()} == want
