@@ -234,3 +234,13 @@ def test_register_product_tables_from_registry(spark, small_dir):
         assert spark.catalog.tableExists(f"{rows[t].database}.{t}")
     active = spark.table("clientes_domain.clientes_ativos_v1")
     assert active.count() > 0 and "customer_state" in active.columns
+
+
+def test_source_without_a_declared_column_fails_by_name(spark):
+    from vitrine.sources.landing import MissingColumnsError, Sources
+
+    folder = new_run_dir(spark, "test-sources")
+    landing_customers(spark, CUSTOMERS).drop("customer_state").write.parquet(
+        f"{folder}/customer_landing.parquet")
+    with pytest.raises(MissingColumnsError, match="customer_state"):
+        Sources(spark, folder).customer_landing()

@@ -16,6 +16,17 @@ from vitrine import specs
 from vitrine.specs import TableSpec
 
 
+class MissingColumnsError(ValueError):
+    """A source table lacks declared columns; nothing downstream is run."""
+
+
+def require_columns(df: DataFrame, spec: TableSpec) -> None:
+    """Fail, naming them, when ``df`` lacks declared columns (exact names)."""
+    missing = [c for c in spec.columns if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"{spec.name} lacks declared columns: {missing}")
+
+
 class Sources:
     """The source tables found under one folder, ``<folder>/<table>.parquet``."""
 
@@ -26,6 +37,7 @@ class Sources:
     def table(self, spec: TableSpec) -> DataFrame:
         path = f"{self.folder}/{spec.name}.parquet"
         df = self.spark.read.parquet(path)
+        require_columns(df, spec)
         # Select and cast to the declared schema: extra columns are ignored and
         # a changed physical type fails here rather than deep inside a job.
         return df.select(
