@@ -72,8 +72,17 @@ def duplicate_keys_report(customer_landing: DataFrame, order_landing: DataFrame)
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders whose buyer is not a customer of the customer table."""
-    return orders.join(customers.select("customer_id"), "customer_id", "left_anti").select(
+    """Orders whose buyer is not a customer of the customer table.
+
+    Buyers are reduced to distinct ids first (combined map-side, so a buyer
+    with a third of all orders becomes one row), checked against the customer
+    table, and only then are the orders matched to the few unknown buyers.
+    Adaptive execution measures that set and broadcasts it when small, so the
+    orders need not be shuffled by buyer at all.
+    """
+    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    unknown = buyers.join(customers.select("customer_id"), "customer_id", "left_anti")
+    return orders.join(unknown, "customer_id", "left_semi").select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp"
     )
 
