@@ -22,7 +22,7 @@ class EmptyResultError(ValueError):
 
 
 def _writer(df: DataFrame, spec: TableSpec, rebalance: bool = True):
-    if spec.partition_by and rebalance:
+    if spec.partition_by and rebalance and spec.rebalance:
         # Hash on the partition columns so each task writes few folders, and let
         # adaptive execution split a partition that a hot state makes too large.
         df = df.hint("rebalance", *spec.partition_by)

@@ -48,6 +48,11 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     properties: dict[str, str] = field(default_factory=dict)
+    # Hash the rows on the partition columns before writing (one more shuffle)
+    # so each task writes one folder. Worth it for small products; the big
+    # ingested tables arrive already shuffled by their key and have only a few
+    # partition values, so each task writes its few folders after a local sort.
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -125,6 +130,7 @@ CUSTOMER = TableSpec(
     ),
     key=("customer_id",),
     partition_by=("customer_state",),
+    rebalance=False,
 )
 
 ORDERS = TableSpec(
@@ -136,6 +142,7 @@ ORDERS = TableSpec(
     ),
     key=("order_id",),
     partition_by=("order_status",),
+    rebalance=False,
 )
 
 CLIENTES_POR_ESTADO = TableSpec(
