@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,8 @@ def find_job(name: str):
     for module in JOB_MODULES:
         mod = importlib.import_module(f"vitrine.jobs.{module}")
         job = getattr(mod, name, None)
-        if callable(job) and not name.startswith("_"):
+        defined_here = inspect.isfunction(job) and job.__module__ == mod.__name__
+        if defined_here and not name.startswith("_"):
             return job
     raise SystemExit(f"unknown job {name!r}")
 
