@@ -31,6 +31,8 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the cycle or one job."""
+    """The job function of that name in ``vitrine.jobs``."""
     parser = argparse.ArgumentParser(prog="vitrine")
     sub = parser.add_subparsers(dest="command", required=True)
     cycle = sub.add_parser("cycle", help="ingest, publish and check one day")

@@ -12,16 +12,19 @@ from vitrine.sources.landing import Sources
 
 
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current customer rows built from the customer landing."""
     return ingest.current_customers(Sources(spark, source_dir).customer_landing())
 
 
 def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current typed order rows built from the order landing."""
     return ingest.current_orders(Sources(spark, source_dir).order_landing())
 
 
 def by_state(
     spark: SparkSession, source_dir: str, as_of: _dt.date = specs.DEFAULT_AS_OF
 ) -> DataFrame:
+    """The by-state product over the current customers."""
     return products.customers_by_state(current_customers(spark, source_dir), as_of)
 
 
@@ -31,6 +34,7 @@ def active(
     as_of: _dt.date = specs.DEFAULT_AS_OF,
     days: int = specs.DEFAULT_WINDOW_DAYS,
 ) -> DataFrame:
+    """The active-customer product over the current customers and orders."""
     return products.active_customers(
         current_customers(spark, source_dir), current_orders(spark, source_dir), as_of, days
     )

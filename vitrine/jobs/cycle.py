@@ -29,6 +29,7 @@ from vitrine.sources.workspace import new_run_dir
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A fresh warehouse folder for one run, under the shared folder."""
     return Warehouse(new_run_dir(spark, "warehouse"))
 
 

@@ -50,50 +50,62 @@ def active_customers_30d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All states with their customer counts, largest first (ties by state)."""
     return insights.state_distribution(by_state(spark, source_dir))
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National customer total of the by-state product, as one row."""
     return insights.total_customers(by_state(spark, source_dir))
 
 
 def top_states(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k states with the most customers, in order."""
     return insights.top_states(by_state(spark, source_dir), k)
 
 
 def most_recent(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The k active customers with the fewest days since purchase, in order."""
     return insights.most_recent(active(spark, source_dir), k)
 
 
 def active_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of active customers, as one row."""
     return insights.active_total(active(spark, source_dir))
 
 
 def active_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per state, largest first."""
     return insights.active_by_state(active(spark, source_dir))
 
 
 def campaign_audience(spark: SparkSession, source_dir: str, state: str = "RJ") -> DataFrame:
+    """Active customers of one state, newest purchase first."""
     return insights.campaign_audience(active(spark, source_dir), state)
 
 
 def retention_audience(spark: SparkSession, source_dir: str, recent: int = 30) -> DataFrame:
+    """Active customers who bought within ``recent`` days, newest first."""
     return insights.retention_audience(active(spark, source_dir), recent)
 
 
 def state_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, total customers beside active customers (0 when none)."""
     return insights.state_coverage(by_state(spark, source_dir), active(spark, source_dir))
 
 
 def preview_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Saved preview: the first 100 by-state rows by state descending."""
     return insights.preview(by_state(spark, source_dir), "customer_state")
 
 
 def preview_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Saved preview: the first 100 active rows by state descending."""
     return insights.preview(active(spark, source_dir), "customer_state", key="customer_id")
 
 
 def active_persons_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customer ids and distinct persons behind them, per state."""
     return insights.active_persons_by_state(active(spark, source_dir))
 
 
