@@ -60,10 +60,12 @@ def _any_broken(rules: list[Rule]) -> Column:
 
 
 def customer_is_bad() -> Column:
+    """True for a landed customer row that ingestion quarantines."""
     return _any_broken(customer_ingest_rules())
 
 
 def order_is_bad() -> Column:
+    """True for a landed order row that ingestion quarantines."""
     return _any_broken(order_landing_rules())
 
 
@@ -97,10 +99,12 @@ ORDER_ORDER = [("landed_at", "desc")] + [
 
 
 def good_customer_rows(landing: DataFrame) -> DataFrame:
+    """Landed customer rows that ingestion keeps (before deduplication)."""
     return landing.where(~customer_is_bad())
 
 
 def good_order_rows(landing: DataFrame) -> DataFrame:
+    """Landed order rows that ingestion keeps (before deduplication)."""
     return landing.where(~order_is_bad())
 
 
@@ -138,10 +142,12 @@ def order_reasons() -> Column:
 
 
 def quarantined_customers(landing: DataFrame) -> DataFrame:
+    """Landed customer rows that ingestion rejects, with their reasons."""
     return landing.where(customer_is_bad()).withColumn("reasons", customer_reasons())
 
 
 def quarantined_orders(landing: DataFrame) -> DataFrame:
+    """Landed order rows that ingestion rejects, with their reasons."""
     return landing.where(order_is_bad()).withColumn("reasons", order_reasons())
 
 
@@ -224,8 +230,10 @@ def _run_ingest(
 
 
 def read_customers(spark, path: str) -> DataFrame:
+    """The customer table written at ``path``."""
     return read_table(spark, specs.CUSTOMER, path)
 
 
 def read_orders(spark, path: str) -> DataFrame:
+    """The orders table written at ``path``."""
     return read_table(spark, specs.ORDERS, path)
