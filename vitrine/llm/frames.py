@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.llm.flat import GROUP_BYTES, byte_groups
-from vitrine.sources.workspace import shared_dir
+from vitrine.sources.workspace import new_run_dir, shared_dir
 
 #: Name under which a text travels to the tasks; no output column may use it.
 TEXT = "__text"
@@ -48,3 +48,10 @@ def settled(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``settled``, as a compressed table: for results of many rows."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat import PrefixHashes, byte_groups, mixed
-from vitrine.llm.frames import map_texts, settled
+from vitrine.llm.frames import map_texts, written
 from vitrine.llm.groups import block_pairs, map_groups
 
 #: Bytes of the strings whose hashes place a passage.
@@ -160,17 +160,19 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: np.ndarray, len
     anchor = hit[once]
     owner = np.repeat(np.arange(len(least)), starts)
     suffix = bounds[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
-    distance = anchor[owner] - suffix
-    order = np.lexsort((distance, least[owner]))
-    suffix, key, distance = suffix[order], least[owner][order], distance[order]
-    new = np.flatnonzero((key[1:] != key[:-1]) | (distance[1:] != distance[:-1])) + 1
-    groups = np.concatenate([[0], new, [len(suffix)]])
-    big = np.repeat(np.diff(groups) > 1, np.diff(groups))  # a suffix alone has nothing to be compared with
-    sizes = np.diff(groups)[np.diff(groups) > 1]
-    if not len(sizes):
+    group = mixed(least[owner] + (anchor[owner] - suffix).astype(np.uint64))
+    # A suffix whose hash over the whole length is alone in its group agrees with none of them.
+    whole = mixed(group ^ suffixes.hashes.of(suffix, suffix + length))
+    order = np.argsort(whole)
+    same = whole[order][1:] == whole[order][:-1]
+    paired = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+    if not len(paired):
         return np.zeros(0, np.int64)
+    order = paired[np.argsort(group[paired])]
+    suffix, group = suffix[order], group[order]
+    sizes = np.diff(np.concatenate([[0], np.flatnonzero(group[1:] != group[:-1]) + 1, [len(group)]]))
     groups = np.concatenate([[0], np.cumsum(sizes)])
-    suffix = suffixes.sort(suffix[big], groups)
+    suffix = suffixes.sort(suffix, groups)
     group = np.repeat(np.arange(len(sizes)), sizes)
     pairs = np.flatnonzero(group[1:] == group[:-1])
     a, b = suffix[pairs], suffix[pairs + 1]
@@ -191,6 +193,8 @@ def _sort_segments(length: int):
             for _, data, bounds in byte_groups(texts.slice(low, high - low), 1 << 40):
                 own = least[low:high]
                 starts = repeated_starts(data, bounds, own.view(np.uint64), length)
+                if not len(starts):
+                    continue
                 segment = np.searchsorted(bounds, starts, "right") - 1
                 # Neighbouring starts of a segment make one range.
                 new = np.ones(len(starts), bool)
@@ -201,7 +205,8 @@ def _sort_segments(length: int):
                 for to, values in zip(found, (own[at], whole[low:high][at], starts[first] - bounds[at], starts[last] - bounds[at]), strict=True):
                     to.append(values)
             low = high
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in found], names=["least", "whole", "first", "last"])
+        columns = [np.concatenate([np.zeros(0, np.int64), *x]) for x in found]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["least", "whole", "first", "last"])
 
     return compare
 
@@ -215,7 +220,7 @@ def _segments(length: int):
             owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
             rows = lists.flatten()
             start, starts = rows.field("start").to_numpy(), rows.field("starts").to_numpy()
-            texts = batch.column("text").cast(pa.large_binary())
+            texts = batch.column("row").field("text").cast(pa.large_binary())
             at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][owner]
             data = memoryview(texts.buffers()[2])
             pieces = [bytes(data[a:z]) for a, z in zip((at + start).tolist(), (at + start + starts - 1 + length).tolist(), strict=True)]
@@ -235,14 +240,15 @@ def _whole(text: bytes, place: int, step: int) -> int:
     return place
 
 
-def _removal(whole_characters: bool):
+def _removal(others: list[str], whole_characters: bool):
     """Cuts the listed ranges out of each text."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches):
         for batch in batches:
             spans, kept = [], []
-            for text, ranges in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("ranges"), strict=True):
+            *rest, texts = batch.column("row").flatten()
+            for text, ranges in zip(texts.cast(pa.binary()).to_pylist(), batch.column("ranges"), strict=True):
                 joined: list[dict] = []
                 if ranges.is_valid and len(ranges.values):
                     start, end = (ranges.values.field(i).to_numpy() for i in (0, 1))
@@ -257,9 +263,7 @@ def _removal(whole_characters: bool):
                 cuts = [0, *(x for span in joined for x in (span["start"], span["end"])), len(text)]
                 spans.append(joined)
                 kept.append(b"".join(text[a:z] for a, z in zip(cuts[::2], cuts[1::2], strict=True)))
-            rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("text", "ranges")]
-            names = [name for name in batch.schema.names if name not in ("text", "ranges")]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(spans, kind), pa.array(kept, pa.binary())], names=[*names, "spans", "kept_bytes"])
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(spans, kind), pa.array(kept, pa.binary())], names=[*others, "spans", "kept_bytes"])
 
     return run
 
@@ -276,23 +280,34 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if length <= GRAM:
         raise ValueError(f"length has to be over {GRAM}")
     others = [c for c in docs.columns if c not in (text, "spans", "kept_bytes")]
-    body = F.coalesce(F.col(text), F.lit(""))
     # A text is known by its id and a hash, should an id come with several texts.
-    keyed = docs.select(F.col(doc_id).alias("id"), F.hash(body).alias("h"), body.alias("text"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    row = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(others)], body.alias("text"))
+    keyed = docs.select(F.col(doc_id).alias("id"), F.hash(body).alias("h"), row.alias("row"))
     key = ["id", "h"]
-    listed = map_texts(keyed, "text", "runs array<struct<start:int,starts:int,least:long,whole:long>>", lambda: _run_lists(length))
+    listed = map_texts(
+        keyed.select(*key, F.col("row.text").alias("text")), "text", "runs array<struct<start:int,starts:int,least:long,whole:long>>", lambda: _run_lists(length)
+    )
     every = listed.select(*key, F.inline("runs"))
 
+    # Runs whose minimum no other run has are unique. Where all runs of a minimum agree as a
+    # whole, they are repeated as a whole. The others are sorted.
     shared = every.groupBy("least").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ")).filter("n > 1")
-    hits = settled(every.join(shared.drop("n"), "least"))
-    # Runs that all agree as a whole are repeated as a whole. The others are sorted.
-    alike = hits.filter("not differ").select(*key, F.col("start").cast("long").alias("start"), (F.col("start") + F.col("starts") - 1 + length).cast("long").alias("end"))
-    unlike = hits.filter("differ")
+    hits = every.join(shared.drop("n"), "least").select(
+        *key, "start", "starts", *[F.when(F.col("differ"), F.col(c)).alias(c) for c in ("least", "whole")]
+    )
+    hits = written(hits, "repeated_runs")
+    unlike = hits.filter("least is not null")
+
+    def of(table: DataFrame) -> Column:
+        return rows.id.eqNullSafe(table.id) & (rows.h == table.h)
+
+    # The whole row takes part in both joins, so that Spark deals out the texts once.
+    rows = keyed
     wanted = unlike.groupBy(key).agg(F.collect_set(F.struct("start", "starts", "least", "whole")).alias("wanted"))
-    bodies = keyed.join(wanted, (keyed.id.eqNullSafe(wanted.id)) & (keyed.h == wanted.h)).select("text", "wanted")
-    segments = bodies.mapInArrow(_segments(length), "least long, whole long, segment binary")
-    segments = settled(segments.groupBy("least", "whole").agg(F.first("segment").alias("segment")))
-    variants = segments.groupBy("least").agg(F.count("*").alias("n")).filter("n > 1")
+    segments = rows.join(wanted, of(wanted)).select("row", "wanted").mapInArrow(_segments(length), "least long, whole long, segment binary")
+    segments = segments.groupBy("least", "whole").agg(F.first("segment").alias("segment"))
+    variants = unlike.select("least", "whole").distinct().groupBy("least").agg(F.count("*").alias("n"))
     found = map_groups(
         block_pairs(segments.join(variants, "least"), "whole", F.col("n"), MOST_SEGMENTS),
         ["least", "block_a", "block_b"],
@@ -301,11 +316,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     copies = unlike.groupBy("least", "whole").agg(F.count("*").alias("n"), F.max("starts").alias("starts")).filter("n > 1")
     found = found.union(copies.select("least", "whole", F.lit(0).cast("long"), F.col("starts").cast("long") - 1))
-    partly = unlike.join(found, ["least", "whole"]).select(*key, (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
+
+    start = F.col("start").cast("long")
+    alike = hits.filter("least is null").select(*key, start.alias("start"), (start + F.col("starts") - 1 + length).alias("end"))
+    partly = unlike.join(found, ["least", "whole"]).select(*key, (start + F.col("first")).alias("start"), (start + F.col("last") + length).alias("end"))
     ranges = alike.union(partly).groupBy(key).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
-    full = docs.select(*[F.col(c).alias(f"__{i}") for i, c in enumerate(others)], F.col(doc_id).alias("id"), F.hash(body).alias("h"), body.alias("text"))
-    joined = full.join(ranges, (full.id.eqNullSafe(ranges.id)) & (full.h == ranges.h), "left").drop(*key)
-    schema = ", ".join(f"__{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(others))
-    cut = joined.mapInArrow(_removal(whole_characters), f"{schema}, spans array<struct<start:long,end:long>>, kept_bytes binary")
-    return cut.withColumnsRenamed({f"__{i}": c for i, c in enumerate(others)})
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others]
+    schema = ", ".join([*kinds, "spans array<struct<start:long,end:long>>", "kept_bytes binary"])
+    return rows.join(ranges, of(ranges), "left").select("row", "ranges").mapInArrow(_removal(others, whole_characters), schema)
