@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 
 from vitrine.llm.frames import map_texts
 
-#: Encodings kept by a task; beyond, it starts again with none.
-KNOWN_PIECES = 600_000
+#: Encodings kept by a task; beyond, those not used since go.
+KNOWN_PIECES = 400_000
 #: Characters outside Latin letters, digits and marks, and controls that libraries split differently.
 ODD = re.compile("[^\x00-\x1b\x20-\x84\x86-\u017f\u2010-\u2027\u20ac]|\u0130")
 #: The tokenizer's word pattern, for lower-case text without odd characters or white space.
@@ -94,7 +94,9 @@ class WordBpe:
         self.stable = np.zeros(n + 1, bool)
         for (_, i, _), ids in zip(own, self._merge([w for w, _, _ in own], np.array([e for _, _, e in own])), strict=True):
             self.stable[i] = len(ids) == 1 and ids[0] == i
-        self.known: dict[str, bytes] = {}
+        self.own_tokens = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
+        self.known: dict[str, bytes] = dict(self.own_tokens)
+        self.older: dict[str, bytes] = {}
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of the merge of each pair (NEVER: none; a side may be -1) and the token it makes."""
@@ -191,14 +193,16 @@ class WordBpe:
 
     def learn(self, pieces: list[str]) -> None:
         """Encodes new pieces and keeps the results."""
-        cut = [[p] if ODD.search(p) else WORDS.findall(p) for p in pieces]
-        words = self._encode_words(sorted(set(chain.from_iterable(cut))))
-        self.known.update((p, b"".join(map(words.__getitem__, c))) for p, c in zip(pieces, cut, strict=True))
+        odd = ODD.search("".join(pieces))
+        cut = [[p] if p.isalpha() or (odd and ODD.search(p)) else WORDS.findall(p) for p in pieces]
+        words = self._encode_words(list(set(chain.from_iterable(cut))))
+        self.known.update((p, words[c[0]] if len(c) == 1 else b"".join(map(words.__getitem__, c))) for p, c in zip(pieces, cut, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
+            # Special tokens stay known through both, since no text is ever encoded to them.
+            self.known, self.older = dict(self.own_tokens), self.known
         pieces: list[str] = []
         ends = []
         for text in texts:
@@ -209,9 +213,9 @@ class WordBpe:
         ids = list(map(self.known.get, pieces))
         missing = [i for i, x in enumerate(ids) if x is None]
         if missing:
-            own = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
-            self.learn(sorted({pieces[i] for i in missing}.difference(own)))
-            self.known.update(own)
+            new = {pieces[i] for i in missing}
+            self.known.update((p, self.older[p]) for p in new & self.older.keys())
+            self.learn(list(new - self.older.keys()))
             for i in missing:
                 ids[i] = self.known[pieces[i]]
         return [b"".join(ids[a:z]) for a, z in zip([0, *ends], ends, strict=False)]
