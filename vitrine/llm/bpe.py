@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from vitrine.llm.frames import map_texts
 
 #: Encodings kept by a task; beyond, those not used since go.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 700_000
 #: Characters outside Latin letters, digits and marks, and controls that libraries split differently.
 ODD = re.compile("[^\x00-\x1b\x20-\x84\x86-\u017f\u2010-\u2027\u20ac]|\u0130")
 #: The tokenizer's word pattern, for lower-case text without odd characters or white space.
@@ -195,7 +195,8 @@ class WordBpe:
         """Encodes new pieces and keeps the results."""
         odd = ODD.search("".join(pieces))
         cut = [[p] if p.isalpha() or (odd and ODD.search(p)) else WORDS.findall(p) for p in pieces]
-        words = self._encode_words(list(set(chain.from_iterable(cut))))
+        words = {w: self.known.get(w) or self.older.get(w) for w in chain.from_iterable(cut)}
+        words |= self._encode_words([w for w, ids in words.items() if ids is None])
         self.known.update((p, words[c[0]] if len(c) == 1 else b"".join(map(words.__getitem__, c))) for p, c in zip(pieces, cut, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
