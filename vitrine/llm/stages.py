@@ -50,12 +50,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> Data
     def work(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("__digest", exact.digest(F.col("text")))
         copies = exact.exact_copies(rows).filter("group_size > 1").select(
-            F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep")
-        ).distinct()
-        # Only texts that have copies are told apart and shuffled as a whole.
-        single = rows.join(copies, "__digest", "left_anti")
-        chosen = rows.join(copies, "__digest").filter(F.col("doc_id").eqNullSafe(F.col("__keep")))
-        return single.unionByName(chosen.drop("__keep").dropDuplicates(["__digest"]))
+            F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep"), F.lit(True).alias("__copied")
+        )
+        found = rows.join(copies.distinct(), "__digest", "left")
+        # What is left has one row for each text, but for rows that repeat the id as well.
+        found = found.filter(F.col("__copied").isNull() | F.col("doc_id").eqNullSafe(F.col("__keep")))
+        return found.dropDuplicates(["__digest"])
 
     return _under_plain_names(docs, work)
 
