@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.helpers import landing_customers, landing_orders, rows_of
@@ -135,6 +136,17 @@ def test_stream_audit_dedups_within_disorder(spark):
     assert sorted(r.request_id for r in got.collect()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 4])
+def test_stream_audit_keeps_requests_of_any_age(spark, odd_dir, files_per_trigger):
+    requests = spark.read.parquet(f"{odd_dir}/access_requests.parquet")
+    grants = spark.read.parquet(f"{odd_dir}/lake_grants.parquet")
+    folder = new_run_dir(spark, "test-landing")
+    requests.repartition(4).write.parquet(folder)
+    stream = read_stream(spark, folder, specs.ACCESS_REQUESTS.schema, files_per_trigger)
+    got = audit_requests(stream, grants, Warehouse(new_run_dir(spark, "test-stream")))
+    assert got.count() == requests.select("request_id").distinct().count()
+
+
 def test_stream_latency_counts_each_call_once(spark):
     wh = Warehouse(new_run_dir(spark, "test-stream"))
     folder = new_run_dir(spark, "test-landing")

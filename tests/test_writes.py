@@ -68,6 +68,17 @@ def test_failed_ingest_keeps_previous_table(spark):
     assert _sorted(read_table(spark, specs.CUSTOMER, path)) == before
 
 
+def test_failed_quarantine_keeps_previous_table(spark):
+    wh = Warehouse(new_run_dir(spark, "test-warehouse"))
+    path = wh.path(specs.CUSTOMER)
+    first = landing_customers(spark, [("c1", "u1", "01310", "a", "SP")])
+    ingest.ingest_customers(first, path, wh.quarantine(specs.CUSTOMER))
+    second = landing_customers(spark, [("c2", "u2", "20000", "b", "RJ")])
+    with pytest.raises(Exception):
+        ingest.ingest_customers(second, path, "nosuchscheme://quarantine")
+    assert [r.customer_id for r in ingest.read_customers(spark, path).collect()] == ["c1"]
+
+
 def test_orders_are_typed_and_an_empty_status_reads_back_null(spark):
     wh = _wh(spark)
     table, report = ingest.ingest_orders(

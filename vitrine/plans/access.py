@@ -20,9 +20,6 @@ API_ROLE = "api"
 API_TABLES = ("clientes_por_estado_v1", "clientes_ativos_v1")
 RETIRED_ROLE = "legacy"
 READ = ("SELECT", "DESCRIBE")
-# The access matrix enumerates every registry table per principal; a registry
-# is catalog metadata, and this bound keeps that list a small literal.
-MAX_REGISTRY_TABLES = 10_000
 
 
 def entitlements(registry: DataFrame) -> DataFrame:
@@ -74,25 +71,17 @@ def consumer_tables(entitled: DataFrame) -> DataFrame:
 def access_matrix(entitled: DataFrame, registry: DataFrame) -> DataFrame:
     """Access level ('ALL', 'read' or 'none') of every principal on every table.
 
-    Principals are those entitled plus the retired role. The table list comes
-    from the registry (catalog metadata, checked to stay small), so the matrix
-    is produced by expanding each principal over that list, with no join of
-    all pairs.
+    Principals are those entitled plus the retired role. The matrix has a row for
+    every distinct principal and table by definition, so these two short lists
+    are joined in full.
     """
-    tables = [
-        r.table_name
-        for r in registry.select("table_name").distinct().limit(MAX_REGISTRY_TABLES + 1).collect()
-    ]
-    if len(tables) > MAX_REGISTRY_TABLES:
-        raise ValueError("registry too large to enumerate as an access matrix")
+    tables = registry.select("table_name").where(F.col("table_name").isNotNull()).distinct()
     principals = (
         entitled.select("principal")
         .unionByName(registry.sparkSession.createDataFrame([(RETIRED_ROLE,)], "principal string"))
         .distinct()
     )
-    pairs = principals.select(
-        "principal", F.explode(F.array(*[F.lit(t) for t in sorted(tables)])).alias("table_name")
-    )
+    pairs = principals.crossJoin(tables)
     levels = entitled.groupBy("principal", "table_name").agg(
         F.max(F.col("permission") == "ALL").alias("has_all"),
         F.max(F.col("permission") == "SELECT").alias("has_select"),

@@ -91,7 +91,7 @@ def usage_by_key(calls: DataFrame) -> DataFrame:
         .groupBy(
             "api_key",
             month_start("called_at").alias("month"),
-            F.date_trunc("second", "called_at").alias("second"),
+            F.substring(F.col("called_at").cast("string"), 1, 19).alias("second"),
         )
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(invalid).alias("invalid"))
     )

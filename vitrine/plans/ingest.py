@@ -223,8 +223,9 @@ def _run_ingest(
         if staged.isEmpty():
             raise EmptyResultError(f"{spec.name}: no good landed row; table kept")
 
-    table = replace_table(result, spec, table_path, check=require_rows)
+    # The quarantine comes first: should it fail, the table is still the previous one.
     quarantine.write.mode("overwrite").parquet(quarantine_path)
+    table = replace_table(result, spec, table_path, check=require_rows)
     read, bad, rows = seen.get["read"], seen.get["bad"], written.get["rows"]
     return table, IngestReport(read, bad, read - bad - rows, rows)
 

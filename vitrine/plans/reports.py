@@ -77,11 +77,14 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Buyers are reduced to distinct ids first (combined map-side, so a buyer
     with a third of all orders becomes one row), checked against the customer
     table, and only then are the orders matched to the few unknown buyers.
-    Adaptive execution measures that set and broadcasts it when small, so the
-    orders need not be shuffled by buyer at all.
+    Adaptive execution broadcasts that set when it is small. Otherwise both sides
+    are shuffled for the join itself, which lets it split a hot buyer's orders.
     """
     buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     unknown = buyers.join(customers.select("customer_id"), "customer_id", "left_anti")
+    # As a new expression the key no longer counts as partitioned; only a shuffle made for the
+    # join can be split.
+    unknown = unknown.select(F.concat("customer_id", F.lit("")).alias("customer_id"))
     return orders.join(unknown, "customer_id", "left_semi").select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp"
     )

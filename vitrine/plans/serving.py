@@ -72,11 +72,11 @@ def serve_by_state_json(by_state: DataFrame) -> DataFrame:
 def serve_active_json(active: DataFrame, estado: str | None = None) -> DataFrame:
     """Active endpoint rows as JSON objects; times in ISO 8601 with a UTC ``Z``."""
     rows = serve_active(active, estado)
-    return to_json_records(
-        rows.withColumn(
-            "ultima_compra", F.date_format("ultima_compra", "yyyy-MM-dd'T'HH:mm:ss'Z'")
-        )
-    )
+    # The text of a zone-less time is the same in every session; formatting would go
+    # through the session's zone.
+    stored = F.col("ultima_compra").cast("string")
+    iso = F.concat(F.substring(stored, 1, 10), F.lit("T"), F.substring(stored, 12, 8), F.lit("Z"))
+    return to_json_records(rows.withColumn("ultima_compra", iso))
 
 
 def normalize_state(calls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ as the upstream systems drop them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,12 @@ class Sources:
         return self.table(specs.API_CALLS)
 
 
+def _utc_time(instant: Column) -> Column:
+    """An instant as zone-less UTC time, whatever the session's zone."""
+    seconds = (F.unix_micros(instant) / 1_000_000).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+
+
 def read_landing_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     """Read headed landing CSV files as text columns, with file and landing time.
 
@@ -86,5 +92,5 @@ def read_landing_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -
     return df.select(
         *columns,
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("landed_at"),
+        _utc_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
     )

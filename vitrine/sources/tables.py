@@ -84,6 +84,11 @@ def replace_table(
     return read_table(spark, spec, path)
 
 
+def _quoted(value: object) -> str:
+    """A SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def append_table(df: DataFrame, spec: TableSpec, path: str) -> None:
     """Add rows to the table at ``path`` without touching earlier files."""
     _writer(df, spec).mode("append").parquet(path)
@@ -119,7 +124,7 @@ def register_table(
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet {parts} LOCATION '{path}'")
     props = {**spec.properties, **(properties or {})}
     if props:
-        text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        text = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in props.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({text})")
     if spec.partition_by:
         sync_partitions(spark, spec)

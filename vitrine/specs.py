@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 # The 27 Brazilian state codes (UF), in alphabetical order.
-STATE_CODES = (
-    "AC AL AM AP BA CE DF ES GO MA MG MS MT PA PB PE PI PR RJ RN RO RR RS SC SE SP TO"
-).split()
+STATE_CODES = [
+    "AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO",
+    "MA", "MG", "MS", "MT", "PA", "PB", "PE", "PI", "PR",
+    "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO",
+]
 
 # Text layout of every time column in the order landing files.
 LANDING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

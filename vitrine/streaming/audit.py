@@ -25,21 +25,14 @@ def audit_requests(
     requests: DataFrame,
     grants: DataFrame,
     warehouse: Warehouse,
-    disorder: str = "3 hours",
 ) -> DataFrame:
     """Label each distinct request as it arrives; return the audited requests.
 
-    Requests may arrive up to ``disorder`` out of order and may repeat. The
-    watermark trails the latest request time by ``disorder``, so no request
-    within that bound is dropped, and a request id is remembered only until
-    the watermark passes it, which keeps the deduplication state bounded.
+    Requests may repeat and arrive in any order. An audit may not lose any, so
+    every request id stays in the checkpointed state: it grows with the log, by
+    one id per request.
     """
-    distinct = (
-        requests.withColumn("event_time", utc_instant("requested_at"))
-        .withWatermark("event_time", disorder)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("event_time")
-    )
+    distinct = requests.dropDuplicates(["request_id"])
     audited = audit_access(distinct, grants)
     out = f"{warehouse.root}/audit/access"
     run_to_end(
