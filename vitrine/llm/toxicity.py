@@ -67,7 +67,7 @@ def noisy_or(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return 1 - np.exp(np.bincount(text, np.log1p(-np.minimum(scores, 1 - FLOOR)), n))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = 12_000, least_documents: int = 8, rounds: int = 300) -> ToxicityModel:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = 4000, least_documents: int = 8, rounds: int = 300) -> ToxicityModel:
     """Fits the model on up to ``documents`` labelled rows, chosen by hash.
 
     Rows with a null label are left out. Tasks send the hashes of each sentence's
