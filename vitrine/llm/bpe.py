@@ -93,7 +93,7 @@ class WordBpe:
         #: Tokens that are the encoding of their own bytes.
         self.stable = np.zeros(n + 1, bool)
         for (_, i, _), ids in zip(own, self._merge([w for w, _, _ in own], np.array([e for _, _, e in own])), strict=True):
-            self.stable[i] = len(ids) == 1 and ids[0] == i
+            self.stable[i] = ids == i.to_bytes(4, "little")
         self.own_tokens = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         self.known: dict[str, bytes] = dict(self.own_tokens)
         self.older: dict[str, bytes] = {}
@@ -104,8 +104,8 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], NEVER), self.made[at]
 
-    def _merge(self, words: list[bytes], ended: np.ndarray) -> list[np.ndarray]:
-        """Exact merging, one merge of each word at a time."""
+    def _merge(self, words: list[bytes], ended: np.ndarray) -> list[bytes]:
+        """Ids of each word by exact merging, one merge of each word at a time."""
         lengths = np.array([len(w) for w in words])
         out: list = [None] * len(words)
         by_length = np.argsort(lengths, kind="stable")
@@ -131,8 +131,10 @@ class WordBpe:
                     table[live] = np.where(at < table.shape[1], np.take_along_axis(table[live], np.minimum(at, table.shape[1] - 1), 1), last)
                 for at in (best, np.maximum(best - 1, 0)):
                     ranks[live, at], made[live, at] = self._pairs(ids[live, at], ids[live, at + 1])
-            for row, found in zip(rows, ids, strict=True):
-                out[row] = found[found >= 0]
+            left = ids >= 0
+            data, ends = ids[left].astype("<u4").tobytes(), (np.cumsum(left.sum(1)) * 4).tolist()
+            for row, start, stop in zip(rows.tolist(), [0, *ends[:-1]], ends, strict=True):
+                out[row] = data[start:stop]
         return out
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -176,7 +178,7 @@ class WordBpe:
         out = {w: data[end - 4 * size : end] for w, end, size in zip(words, ends.tolist(), sizes.tolist(), strict=True)}
         wrong = np.flatnonzero(failed).tolist()
         for i, ids in zip(wrong, self._merge([raw[i] for i in wrong], np.ones(len(wrong), bool)), strict=True):
-            out[words[i]] = ids.astype("<u4").tobytes()
+            out[words[i]] = ids
         return out
 
     def _pieces(self, text: str) -> list[str]:
@@ -194,10 +196,15 @@ class WordBpe:
     def learn(self, pieces: list[str]) -> None:
         """Encodes new pieces and keeps the results."""
         odd = ODD.search("".join(pieces))
-        cut = [[p] if p.isalpha() or (odd and ODD.search(p)) else WORDS.findall(p) for p in pieces]
+        marked = [p for p in pieces if not (p.isalpha() or (odd and ODD.search(p)))]
+        cut = list(map(WORDS.findall, marked))
         words = {w: self.known.get(w) or self.older.get(w) for w in chain.from_iterable(cut)}
-        words |= self._encode_words([w for w, ids in words.items() if ids is None])
-        self.known.update((p, words[c[0]] if len(c) == 1 else b"".join(map(words.__getitem__, c))) for p, c in zip(pieces, cut, strict=True))
+        new = dict.fromkeys(pieces)
+        for p in marked:
+            del new[p]
+        words |= self._encode_words([*new, *(w for w, ids in words.items() if ids is None and w not in new)])
+        self.known |= words  # words without their marks come again, too
+        self.known.update((p, words[c[0]] if len(c) == 1 else b"".join(map(words.__getitem__, c))) for p, c in zip(marked, cut, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
