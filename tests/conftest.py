@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 SOURCE_TABLES = [
     "customer_landing",
     "order_landing",
+    "order_item_landing",
     "product_registry",
     "lake_grants",
     "access_requests",

@@ -12,7 +12,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import norm, rows_of
-from vitrine.jobs import access, cycle, history, products, quality, reports, serving
+from vitrine.jobs import access, cycle, history, products, quality, reports, sales, serving
 
 CASES = {
     "last_purchase": (products.last_purchase, products.LAST_PURCHASE_SQL),
@@ -82,6 +82,11 @@ CASES = {
     "active_customers_diff": (history.active_customers_diff, history.ACTIVE_CUSTOMERS_DIFF_SQL),
     "ingest_customers": (cycle.ingest_customers, cycle.INGEST_CUSTOMERS_SQL),
     "ingest_orders": (cycle.ingest_orders, cycle.INGEST_ORDERS_SQL),
+    "ingest_order_items": (cycle.ingest_order_items, cycle.INGEST_ORDER_ITEMS_SQL),
+    "average_ticket": (sales.average_ticket, sales.AVERAGE_TICKET_SQL),
+    "purchase_cohorts": (sales.purchase_cohorts, sales.PURCHASE_COHORTS_SQL),
+    "fulfilment_times": (sales.fulfilment_times, sales.FULFILMENT_TIMES_SQL),
+    "customer_history": (sales.customer_history, sales.CUSTOMER_HISTORY_SQL),
     "publish_customers_by_state": (
         cycle.publish_customers_by_state, cycle.PUBLISH_CUSTOMERS_BY_STATE_SQL),
     "publish_active_customers": (
@@ -115,7 +120,7 @@ def _compare(spark, folder, name):
 # Jobs that write tables are slow to set up; the odd copy (nulls, repeats,
 # repeated keys) is the stricter input, so they run on that copy only.
 WRITING = {
-    "ingest_customers", "ingest_orders", "publish_customers_by_state",
+    "ingest_customers", "ingest_orders", "ingest_order_items", "publish_customers_by_state",
     "publish_active_customers", "snapshot_counts", "publish_metrics", "daily_cycle",
     "append_and_sync_partitions", "upsert_customers", "upsert_orders",
 }

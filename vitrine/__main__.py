@@ -17,7 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-JOB_MODULES = ("products", "reports", "quality", "serving", "access", "history", "cycle")
+JOB_MODULES = ("products", "reports", "quality", "serving", "access", "history", "sales", "cycle")
 
 
 def find_job(name: str):

@@ -21,6 +21,11 @@ def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.current_orders(Sources(spark, source_dir).order_landing())
 
 
+def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current typed order items built from the order item landing."""
+    return ingest.current_order_items(Sources(spark, source_dir).order_item_landing())
+
+
 def by_state(
     spark: SparkSession, source_dir: str, as_of: _dt.date = specs.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -113,6 +118,22 @@ def current_orders_sql(name: str = "current_orders", where: str = "TRUE") -> str
 
 CURRENT_ORDERS_SQL = current_orders_sql()
 
+CURRENT_ORDER_ITEMS_SQL = """
+current_order_items AS (
+    SELECT order_id, item_number, product_id, CAST(price AS DECIMAL(12,2)) AS price,
+           CAST(freight_value AS DECIMAL(12,2)) AS freight_value
+    FROM (
+        SELECT * FROM order_item_landing
+        WHERE order_id IS NOT NULL AND item_number IS NOT NULL
+          AND coalesce(regexp_full_match(price, '[0-9]{1,10}[.][0-9]{2}'), TRUE)
+          AND coalesce(regexp_full_match(freight_value, '[0-9]{1,10}[.][0-9]{2}'), TRUE)
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id, item_number
+            ORDER BY landed_at DESC NULLS LAST, product_id NULLS LAST, price NULLS LAST,
+                     freight_value NULLS LAST, source_file NULLS LAST) = 1
+    )
+)"""
+
 
 def active_sql(as_of: str = "2025-12-31", days: int = specs.DEFAULT_WINDOW_DAYS) -> str:
     """DuckDB fragment ``active`` (needs both fragments above in the same WITH)."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine import specs
 from vitrine.jobs.base import (
     CURRENT_CUSTOMERS_SQL,
+    CURRENT_ORDER_ITEMS_SQL,
     CURRENT_ORDERS_SQL,
     WITH_ACTIVE,
     WITH_BOTH,
@@ -55,6 +56,17 @@ def ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return table
 
 
+def ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the order item landing and return the written table."""
+    wh = new_warehouse(spark)
+    table, _ = ingest.ingest_order_items(
+        Sources(spark, source_dir).order_item_landing(),
+        wh.path(specs.ORDER_ITEMS),
+        wh.quarantine(specs.ORDER_ITEMS),
+    )
+    return table
+
+
 def publish_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the by-state snapshot and return the published table."""
     table, _ = publish.publish_customers_by_state(
@@ -133,6 +145,8 @@ INGEST_CUSTOMERS_SQL = "WITH " + CURRENT_CUSTOMERS_SQL + "\nSELECT * FROM curren
 
 INGEST_ORDERS_SQL = "WITH " + CURRENT_ORDERS_SQL + "\nSELECT * FROM current_orders"
 
+INGEST_ORDER_ITEMS_SQL = "WITH " + CURRENT_ORDER_ITEMS_SQL + "\nSELECT * FROM current_order_items"
+
 PUBLISH_CUSTOMERS_BY_STATE_SQL = WITH_BY_STATE + "\nSELECT * FROM by_state"
 
 PUBLISH_ACTIVE_CUSTOMERS_SQL = WITH_ACTIVE + "\nSELECT * FROM active"

@@ -52,6 +52,15 @@ def order_landing_rules() -> list[Rule]:
     return rules
 
 
+def order_item_rules() -> list[Rule]:
+    """Rules of a landed order item: a key, and amounts of up to ten digits with two decimals."""
+    rules = [Rule(f"null_{c}", F.col(c).isNull()) for c in specs.ORDER_ITEMS.key]
+    for c in ("price", "freight_value"):
+        bad = F.col(c).isNotNull() & ~F.col(c).rlike(r"\A[0-9]{1,10}\.[0-9]{2}\z")
+        rules.append(Rule(f"bad_{c}", bad, column=c, value=F.col(c)))
+    return rules
+
+
 def _any_broken(rules: list[Rule]) -> Column:
     cond = F.lit(False)
     for r in rules:
@@ -98,6 +107,11 @@ ORDER_ORDER = [("landed_at", "desc")] + [
 ] + [("source_file", "asc")]
 
 
+ORDER_ITEM_ORDER = [("landed_at", "desc")] + [
+    (c, "asc") for c in specs.ORDER_ITEM_COLUMNS if c not in specs.ORDER_ITEMS.key
+] + [("source_file", "asc")]
+
+
 def good_customer_rows(landing: DataFrame) -> DataFrame:
     """Landed customer rows that ingestion keeps (before deduplication)."""
     return landing.where(~customer_is_bad())
@@ -131,6 +145,13 @@ def current_orders(landing: DataFrame) -> DataFrame:
     return type_orders(best)
 
 
+def current_order_items(landing: DataFrame) -> DataFrame:
+    """The order items as ingestion builds them: one typed current row per order and item number."""
+    good = landing.where(~_any_broken(order_item_rules()))
+    best = first_per_key(good, specs.ORDER_ITEMS.key, ORDER_ITEM_ORDER)
+    return best.select(*[F.col(f.name).cast(f.dataType) for f in specs.ORDER_ITEMS.schema.fields])
+
+
 def customer_reasons() -> Column:
     """Names of the ingest rules a landed customer row breaks."""
     return broken_rules(customer_ingest_rules())
@@ -201,6 +222,22 @@ def ingest_orders(
     )
 
 
+def ingest_order_items(
+    landing: DataFrame, table_path: str, quarantine_path: str
+) -> tuple[DataFrame, IngestReport]:
+    """Replace the order items table from landed rows; unreadable amounts are quarantined."""
+    rules = order_item_rules()
+    return _run_ingest(
+        landing,
+        _any_broken(rules),
+        current_order_items,
+        landing.where(_any_broken(rules)).withColumn("reasons", broken_rules(rules)),
+        specs.ORDER_ITEMS,
+        table_path,
+        quarantine_path,
+    )
+
+
 def _run_ingest(
     landing: DataFrame,
     is_bad: Column,

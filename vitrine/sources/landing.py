@@ -54,6 +54,9 @@ class Sources:
     def order_landing(self) -> DataFrame:
         return self.table(specs.ORDER_LANDING)
 
+    def order_item_landing(self) -> DataFrame:
+        return self.table(specs.ORDER_ITEM_LANDING)
+
     def product_registry(self) -> DataFrame:
         return self.table(specs.PRODUCT_REGISTRY)
 

@@ -114,6 +114,18 @@ ORDER_LANDING = TableSpec(
     ),
 )
 
+ORDER_ITEM_COLUMNS = ("order_id", "item_number", "product_id", "price", "freight_value")
+
+ORDER_ITEM_LANDING = TableSpec(
+    name="order_item_landing",
+    database="landing",
+    schema=T.StructType(
+        [_s("order_id"), T.StructField("item_number", T.IntegerType())]
+        + [_s(c) for c in ("product_id", "price", "freight_value", "source_file")]
+        + [T.StructField("landed_at", T.TimestampNTZType())]
+    ),
+)
+
 # Columns that must be present and non-null for a landed row to be ingested.
 CUSTOMER_REQUIRED = ("customer_id", "customer_unique_id", "customer_state")
 ORDER_REQUIRED = ("order_id", "customer_id")
@@ -147,6 +159,17 @@ ORDERS = TableSpec(
     rebalance=False,
 )
 
+ORDER_ITEMS = TableSpec(
+    name="order_items",
+    database="pedidos_domain",
+    schema=T.StructType(
+        [_s("order_id", False), T.StructField("item_number", T.IntegerType(), False), _s("product_id")]
+        + [T.StructField(c, T.DecimalType(12, 2)) for c in ("price", "freight_value")]
+    ),
+    key=("order_id", "item_number"),
+    rebalance=False,
+)
+
 CLIENTES_POR_ESTADO = TableSpec(
     name="clientes_por_estado_v1",
     database="clientes_domain",
@@ -261,6 +284,7 @@ SOURCE_TABLES = {
     for s in (
         CUSTOMER_LANDING,
         ORDER_LANDING,
+        ORDER_ITEM_LANDING,
         PRODUCT_REGISTRY,
         LAKE_GRANTS,
         ACCESS_REQUESTS,
