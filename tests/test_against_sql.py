@@ -91,6 +91,7 @@ CASES = {
         cycle.publish_customers_by_state, cycle.PUBLISH_CUSTOMERS_BY_STATE_SQL),
     "publish_active_customers": (
         cycle.publish_active_customers, cycle.PUBLISH_ACTIVE_CUSTOMERS_SQL),
+    "publish_active_persons": (cycle.publish_active_persons, cycle.PUBLISH_ACTIVE_PERSONS_SQL),
     "snapshot_counts": (cycle.snapshot_counts, cycle.SNAPSHOT_COUNTS_SQL),
     "publish_metrics": (cycle.publish_metrics, cycle.PUBLISH_METRICS_SQL),
     "daily_cycle": (cycle.daily_cycle, cycle.DAILY_CYCLE_SQL),
@@ -121,7 +122,7 @@ def _compare(spark, folder, name):
 # repeated keys) is the stricter input, so they run on that copy only.
 WRITING = {
     "ingest_customers", "ingest_orders", "ingest_order_items", "publish_customers_by_state",
-    "publish_active_customers", "snapshot_counts", "publish_metrics", "daily_cycle",
+    "publish_active_customers", "publish_active_persons", "snapshot_counts", "publish_metrics", "daily_cycle",
     "append_and_sync_partitions", "upsert_customers", "upsert_orders",
 }
 

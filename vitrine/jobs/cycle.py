@@ -87,6 +87,17 @@ def publish_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return table
 
 
+def publish_active_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the active product per person and return the published table."""
+    table, _ = publish.publish_active_persons(
+        current_customers(spark, source_dir),
+        current_orders(spark, source_dir),
+        new_warehouse(spark),
+        specs.DEFAULT_AS_OF,
+    )
+    return table
+
+
 def snapshot_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active customers per snapshot date held in the published product."""
     return insights.snapshot_counts(publish_active_customers(spark, source_dir))
@@ -151,6 +162,15 @@ PUBLISH_CUSTOMERS_BY_STATE_SQL = WITH_BY_STATE + "\nSELECT * FROM by_state"
 
 PUBLISH_ACTIVE_CUSTOMERS_SQL = WITH_ACTIVE + "\nSELECT * FROM active"
 
+PUBLISH_ACTIVE_PERSONS_SQL = (
+    WITH_ACTIVE
+    + """
+SELECT customer_unique_id, customer_state, ultima_compra, dias_desde_ultima_compra, ativo, data_referencia
+FROM active
+QUALIFY row_number() OVER (
+    PARTITION BY customer_unique_id ORDER BY ultima_compra DESC, customer_id) = 1"""
+)
+
 SNAPSHOT_COUNTS_SQL = (
     WITH_ACTIVE
     + "\nSELECT data_referencia, CAST(count(*) AS BIGINT) AS total_ativos FROM active GROUP BY 1"

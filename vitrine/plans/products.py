@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine import specs
 from vitrine.functions.times import days_between, midnight
+from vitrine.operators.dedupe import first_per_key
 
 
 def last_purchase(orders: DataFrame, since: _dt.date | None = None) -> DataFrame:
@@ -69,3 +70,19 @@ def active_customers(
         F.lit(True).alias("ativo"),
         F.lit(as_of).alias("data_referencia"),
     ).where(F.col("dias_desde_ultima_compra") <= days)
+
+
+def active_persons(
+    customers: DataFrame,
+    orders: DataFrame,
+    as_of: _dt.date = specs.DEFAULT_AS_OF,
+    days: int = specs.DEFAULT_WINDOW_DAYS,
+) -> DataFrame:
+    """The active product per person, who may hold several customer ids.
+
+    A person is active when one of its customers is, and takes time and state from
+    the customer who bought last (at equal times the smallest id).
+    """
+    active = active_customers(customers, orders, as_of, days)
+    latest = first_per_key(active, ["customer_unique_id"], [("ultima_compra", "desc"), ("customer_id", "asc")])
+    return latest.select(*specs.CLIENTES_ATIVOS_V2.columns)

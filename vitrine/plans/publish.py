@@ -79,3 +79,18 @@ def publish_active_customers(
         product, specs.CLIENTES_ATIVOS, warehouse, {}, {"dias_atividade": str(days)}
     )
     return table, PublishReport(m["rows"])
+
+
+def publish_active_persons(
+    customers: DataFrame,
+    orders: DataFrame,
+    warehouse: Warehouse,
+    as_of: _dt.date = specs.DEFAULT_AS_OF,
+    days: int = specs.DEFAULT_WINDOW_DAYS,
+) -> tuple[DataFrame, PublishReport]:
+    """Publish the active product per person, partitioned by state; report its size."""
+    product = products.active_persons(customers, orders, as_of, days)
+    table, m = _publish(
+        product, specs.CLIENTES_ATIVOS_V2, warehouse, {}, {"dias_atividade": str(days)}
+    )
+    return table, PublishReport(m["rows"])

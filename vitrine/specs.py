@@ -218,6 +218,15 @@ CLIENTES_ATIVOS = TableSpec(
     },
 )
 
+CLIENTES_ATIVOS_V2 = TableSpec(
+    name="clientes_ativos_v2",
+    database="clientes_domain",
+    schema=T.StructType([f for f in CLIENTES_ATIVOS.schema.fields if f.name != "customer_id"]),
+    key=("customer_unique_id",),
+    partition_by=("customer_state",),
+    properties={**CLIENTES_ATIVOS.properties, "data_product": "clientes_ativos_v2", "version": "v2"},
+)
+
 PRODUCT_REGISTRY = TableSpec(
     name="product_registry",
     database="governance",
