@@ -47,6 +47,14 @@ def first_per_key(
     Columns not named in ``order`` break remaining ties, so the survivor is
     deterministic whenever ``order`` plus the row itself is.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
+    # Ascending columns are whole in the order key already, so the row carries only the others.
+    # The key travels in the row, which leaves later joins on it free to split a hot key.
+    place = {c: i for i, (c, direction) in enumerate(order) if direction == "asc" and c not in key}
+    row = F.struct(*[F.col(c) for c in df.columns if c not in place])
     best = F.min(F.struct(order_key(df, order).alias("k"), row.alias("row")))
-    return df.groupBy(*key).agg(best.alias("best")).select("best.row.*")
+    values = [
+        F.col("best.k")[f"v{place[c]}"] if c in place else F.col("best.row")[c] for c in df.columns
+    ]
+    return df.groupBy(*key).agg(best.alias("best")).select(
+        *[value.alias(c) for value, c in zip(values, df.columns, strict=True)]
+    )
