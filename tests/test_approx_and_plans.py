@@ -123,12 +123,13 @@ def test_top_k_is_a_bounded_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(products.top_states(spark, small_dir))
 
 
+# Not the access matrix: its result is every principal with every table.
 @pytest.mark.parametrize(
     "job",
     [
         products.active_customers, products.state_coverage, reports.orphan_orders,
-        reports.landing_file_audit, access.audit_access, access.access_matrix,
-        access.grant_usage, serving.answer_logged_calls, history.daily_active_counts,
+        reports.landing_file_audit, access.audit_access, access.grant_usage,
+        serving.answer_logged_calls, history.daily_active_counts,
         history.active_customers_diff,
     ],
 )
