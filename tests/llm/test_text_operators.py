@@ -129,7 +129,7 @@ def test_near_copies(docs, texts):
     assert got[2].component_id == 0
 
 
-def test_repeated_passages(docs, texts):
+def check_repeats_removed(docs, texts):
     raw = [(t or "").encode() for t in texts]
     found = collections.Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
     got = by_id(spans.remove_repeats(docs))
@@ -142,6 +142,23 @@ def test_repeated_passages(docs, texts):
         assert sum(s.end - s.start for s in got[i].spans) == len(gone)
 
 
+def test_repeated_passages(docs, texts):
+    check_repeats_removed(docs, texts)
+
+
+def test_passage_in_more_texts_than_a_task_sorts(spark, monkeypatch):
+    """Unique text beside the passage stays, though its segments are compared in several groups."""
+    monkeypatch.setattr(spans, "MOST_SEGMENTS", 4)
+    passage = invented(2, 60)
+    texts = [f"{invented(100 + i, 50)} {passage} {invented(200 + i, 50)}" for i in range(30)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        check_repeats_removed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_rules(docs, texts):
     order = cascade.rules_by_yield(docs)
     assert sorted(order) == sorted(cascade.RULES)

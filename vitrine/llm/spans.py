@@ -144,10 +144,11 @@ class _Suffixes:
         return out
 
 
-def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: np.ndarray, length: int) -> np.ndarray:
+def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: np.ndarray, member: np.ndarray, length: int) -> np.ndarray:
     """Starts in joined segments where a passage begins that also begins elsewhere in them.
 
-    ``least`` is each segment's minimum; only segments with the same one are compared.
+    ``least`` is each segment's minimum and ``member`` the number of its group; only segments
+    of the same group are compared.
     """
     suffixes = _Suffixes(data, length)
     grams = mixed(suffixes.hashes.windows(GRAM))
@@ -160,7 +161,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: np.ndarray, len
     anchor = hit[once]
     owner = np.repeat(np.arange(len(least)), starts)
     suffix = bounds[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
-    group = mixed(least[owner] + (anchor[owner] - suffix).astype(np.uint64))
+    group = mixed(((member[owner] << 32) + anchor[owner] - suffix).astype(np.uint64))
     # A suffix whose hash over the whole length is alone in its group agrees with none of them.
     whole = mixed(group ^ suffixes.hashes.of(suffix, suffix + length))
     order = np.argsort(whole)
@@ -182,17 +183,18 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, least: np.ndarray, len
 
 
 def _sort_segments(length: int):
-    def compare(table: pa.Table, _: np.ndarray) -> pa.RecordBatch:
+    def compare(table: pa.Table, groups: np.ndarray) -> pa.RecordBatch:
         texts = table["segment"].combine_chunks()
         least, whole = table["least"].to_numpy(), table["whole"].to_numpy()
         found: list[list[np.ndarray]] = [[], [], [], []]
+        # A segment is in several groups of a minimum with many; it must not meet itself.
+        member = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
         low = 0
-        groups = np.append(np.flatnonzero(np.diff(least)) + 1, len(least))
         while low < len(least):  # whole groups of about 500 segments
             high = int(groups[min(np.searchsorted(groups, low + 500), len(groups) - 1)])
             for _, data, bounds in byte_groups(texts.slice(low, high - low), 1 << 40):
                 own = least[low:high]
-                starts = repeated_starts(data, bounds, own.view(np.uint64), length)
+                starts = repeated_starts(data, bounds, own.view(np.uint64), member[low:high], length)
                 if not len(starts):
                     continue
                 segment = np.searchsorted(bounds, starts, "right") - 1
