@@ -186,6 +186,17 @@ def test_models_learn(spark):
     assert np.mean([(r.score >= 0.5) == r.quality for r in got.values()]) > 0.95
 
 
+def test_copies_do_not_fill_the_samples(spark):
+    """The text whose hash comes first has more copies than a sample has rows."""
+    rows = [(f"{invented(i, 20)}{' grumpf' * (i % 4 == 0)}", int(i % 4 == 0), "xx") for i in range(100)]
+    df = spark.createDataFrame(rows, "text string, label int, lang string")
+    first = df.orderBy(F.xxhash64("text")).limit(1)
+    df = df.union(first.withColumn("text", F.explode(F.array_repeat("text", 200))))
+    assert len(toxicity.train(df, label="label", documents=100).hashes)
+    assert quality.train(df, label="label", documents=100, rounds=1).output.any()
+    assert len(set(language.training_samples(df, texts=10)["xx"].split("\n"))) == 10
+
+
 def test_language(spark, docs):
     samples = {"en": "the cat and the dog are in the house with them", "de": "der hund und die katze sind in dem haus mit ihnen"}
     rows = spark.createDataFrame([(1, "the dog with the cat"), (2, "die katze mit dem hund"), (3, "12 !"), (4, None)], "doc_id long, text string")

@@ -41,6 +41,19 @@ def map_texts(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[
     return source.mapInArrow(run, schema)
 
 
+def labelled_sample(labelled: DataFrame, text: str, label: str, most: int) -> DataFrame:
+    """Up to ``most`` labelled texts, chosen by hash: ``h``, ``label`` as a number, and ``text``.
+
+    Copies of a text with the same label count once, so that a large group of them cannot
+    fill the sample. Rows with a null label are left out; a null text counts as empty.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    rows = labelled.filter(F.col(label).isNotNull()).select(F.xxhash64(body).alias("h"), F.col(label).cast("double").alias("label"), body.alias("text"))
+    # Hashes are enough to choose by; only the chosen texts are dealt out.
+    chosen = rows.select("h", "label").distinct().orderBy("h", "label").limit(most)
+    return rows.join(F.broadcast(chosen), ["h", "label"], "left_semi").distinct().orderBy("h", "label").limit(most)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there.
 

@@ -22,7 +22,7 @@ UNKNOWN = "und"
 
 
 def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 64, characters: int = 500) -> dict[str, str]:
-    """A sample of each language: ``texts`` labelled texts, chosen by hash, with up to ``characters`` of each.
+    """A sample of each language: ``texts`` different labelled texts, chosen by hash, with up to ``characters`` of each.
 
     Rows with a null text or language are left out. The languages come in order of
     how many labelled rows they have.
@@ -30,10 +30,12 @@ def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), F.lower(F.substring(text, 1, characters)).alias("part")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("h", "part"))
-    chosen = rows.withColumn("place", place).filter(F.col("place") <= texts).groupBy("lang").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = rows.select("lang", "h").distinct().withColumn("place", place).filter(F.col("place") <= texts)
+    sampled = rows.join(F.broadcast(chosen), ["lang", "h"], "left_semi").distinct()
+    parts = sampled.groupBy("lang").agg(F.sort_array(F.collect_list("part")).alias("parts"))
     counts = rows.groupBy("lang").count()
-    found = chosen.join(counts, "lang").orderBy(F.desc("count"), "lang").collect()
+    found = parts.join(counts, "lang").orderBy(F.desc("count"), "lang").collect()
     return {r.lang: "\n".join(r.parts) for r in found}
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat import byte_groups
-from vitrine.llm.frames import map_texts
+from vitrine.llm.frames import labelled_sample, map_texts
 
 WIDTH = 8
 FILTERS = 12
@@ -67,16 +67,14 @@ class ByteNetwork:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "quality", documents: int = 3000, characters: int = 4000, rounds: int = 8) -> ByteNetwork:
-    """Fits the network on up to ``documents`` labelled rows, chosen by hash.
+    """Fits the network on up to ``documents`` different labelled texts, chosen by hash.
 
     Of each, ``characters`` from the middle are learned from. Rows with a null label are
     left out. With no rows, or one label only, every text scores the share of label 1.
     """
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - characters) / 2).cast("int"))
-    sample = labelled.filter(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label")
-    )
-    rows = sample.orderBy(F.xxhash64("text")).limit(documents).select("label", F.substring("text", middle, F.lit(characters)).alias("text")).toArrow()
+    sample = labelled_sample(labelled, text, label, documents)
+    rows = sample.select("label", F.substring("text", middle, F.lit(characters)).alias("text")).toArrow()
     labels = rows["label"].to_numpy()
     random = np.random.default_rng(7)
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))

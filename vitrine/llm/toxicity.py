@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat import PrefixHashes, byte_groups, mixed, words
-from vitrine.llm.frames import map_texts
+from vitrine.llm.frames import labelled_sample, map_texts
 
 #: Bytes that are no part of a word: ASCII but for letters.
 MARKS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -68,14 +68,13 @@ def noisy_or(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = 4000, least_documents: int = 8, rounds: int = 300) -> ToxicityModel:
-    """Fits the model on up to ``documents`` labelled rows, chosen by hash.
+    """Fits the model on up to ``documents`` different labelled texts, chosen by hash.
 
     Rows with a null label are left out. Tasks send the hashes of each sentence's
     words, each once. Words are learned that ``least_documents`` rows hold and that are
     clearly more frequent in toxic ones.
     """
-    sample = labelled.filter(F.col(label).isNotNull()).select(F.xxhash64(text).alias("h"), F.col(label).cast("double").alias("label"), F.col(text).alias("text"))
-    sample = sample.orderBy("h").limit(documents)
+    sample = labelled_sample(labelled, text, label, documents)
 
     def start():
         def make(texts: pa.Array) -> list[pa.Array]:
