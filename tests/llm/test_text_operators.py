@@ -205,6 +205,14 @@ def test_language(spark, docs):
     assert all(r.lang_pred == "und" for r in language.identify(docs, {}).collect())
 
 
+def test_language_stage_corrects_labels(spark, monkeypatch):
+    samples = {"en": "the cat and the dog are in the house with them", "de": "der hund und die katze sind in dem haus mit ihnen"}
+    monkeypatch.setattr(language, "training_samples", lambda docs: samples)
+    rows = [(1, "de", "the dog with the cat"), (2, None, "die katze mit dem hund"), (3, "en", "12 !")]
+    found = stages.identify_language(spark, spark.createDataFrame(rows, "doc_id long, lang string, text string"), "unused")
+    assert sorted(map(tuple, found.collect())) == [(1, "en", rows[0][2]), (2, "de", rows[1][2])]
+
+
 def test_preferences(spark):
     """The turns are made up for the test."""
     turns = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 1, "assistant", "Hello"), (1, 2, "user", None), (None, 0, "user", "lost")]

@@ -15,29 +15,30 @@ from vitrine.llm import bpe, exact, language, near, packing, spans
 from vitrine.llm.jobs import END_OF_DOCUMENT, tokenizer_path
 
 
-def _under_plain_names(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Runs ``work`` on documents whose further columns cannot clash with its own."""
-    further = {c: f"__column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+def _under_plain_names(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """Runs ``work`` on documents whose further columns, but for those ``used``, cannot clash with its own."""
+    further = {c: f"__column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", *used)}
     out = work(docs.withColumnsRenamed(further))
     return out.withColumnsRenamed({new: old for old, new in further.items()}).select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents in a recognised language.
+    """Documents in a recognised language, which replaces their ``lang``.
 
     Texts that are null or without any letter have none and go. The samples come from
-    the documents' own ``lang`` column; where it is null throughout, no language is known
-    and every document with a letter stays.
+    the documents' own ``lang`` column; where it is missing or null throughout, no language
+    is known and every document with a letter stays as it is.
     """
-    samples = language.training_samples(docs)
+    samples = language.training_samples(docs) if "lang" in docs.columns else {}
 
     def work(rows: DataFrame) -> DataFrame:
         if not samples:
             return rows.filter(F.col("text").rlike(r"\p{L}"))
         found = language.identify(rows.withColumn("__body", F.col("text")), samples)
-        return found.filter(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("__body", "text")
+        found = found.filter(F.col("lang_pred") != language.UNKNOWN).drop("lang")
+        return found.withColumnsRenamed({"__body": "text", "lang_pred": "lang"})
 
-    return _under_plain_names(docs, work)
+    return _under_plain_names(docs, work, "lang")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
