@@ -2,14 +2,16 @@
 
 ``run(spark, folder)`` applies ``STAGES`` one after the other to the ``documents``
 table of a folder. Each stage's result is written to the shared folder of the
-session and read again, so a lost executor repeats one stage's tasks at most.
+session and read again, so a lost executor repeats one stage's tasks at most. The
+packed sequences of each length lie in a folder of their own, for a trainer to draw
+batches from.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm import stages
+from vitrine.llm import packing, stages
 from vitrine.sources.workspace import new_run_dir
 
 STAGES = [
@@ -26,6 +28,10 @@ def run(spark: SparkSession, source: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{source}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, source).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        made = stage(spark, docs, source)
+        if stage is stages.pack_sequences:
+            packing.write_buckets(made, f"{folder}/{name}")
+        else:
+            made.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(made.schema).parquet(f"{folder}/{name}").select(*made.columns)
     return docs

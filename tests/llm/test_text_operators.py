@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vitrine.llm import bpe, cascade, chat, exact, language, near, packing, quality, spans, stages, toxicity
 from vitrine.llm.jobs import tokenizer_path
 
@@ -97,6 +98,18 @@ def test_packing_keeps_every_id_once(docs, texts):
         assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own)])[:-1].tolist()
 
 
+def test_pipeline_brings_equal_lengths_together(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("packing", stages.pack_sequences)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    expected = stages.pack_sequences(spark, docs, str(tmp_path))
+    assert packed.dtypes == expected.dtypes
+    content = ["doc_id", "start", "length", "piece_ids"]
+    assert sorted(packed.select(content).collect()) == sorted(expected.select(content).collect())
+    files = packed.groupBy(F.input_file_name()).agg(F.count_distinct("length").alias("lengths")).collect()
+    assert len(files) > 1 and all(r.lengths == 1 for r in files)
+
+
 def test_exact_copies(docs, texts):
     got = by_id(exact.exact_copies(docs))
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
