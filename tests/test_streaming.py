@@ -62,7 +62,7 @@ def test_stream_ingest_resumes_and_matches_batch(spark):
     table = run()
     everything = landing_customers(spark, C1 + C2 + C3)
     assert _sorted(table) == _sorted(ingest.current_customers(everything))
-    quarantined = spark.read.parquet(wh.quarantine(specs.CUSTOMER))
+    quarantined = ingest.read_quarantine(spark, specs.CUSTOMER_LANDING, wh.quarantine(specs.CUSTOMER))
     assert [r.customer_id for r in quarantined.collect()] == ["c3"]
 
 

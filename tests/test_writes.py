@@ -11,13 +11,23 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import landing_customers, landing_orders, rows_of
 from vitrine import specs
-from vitrine.plans import ingest, publish, upsert
+from vitrine.jobs import cycle as jobs
+from vitrine.plans import cycle, ingest, products, publish, serving, upsert
 from vitrine.plans.partitions import append_runs
 from vitrine.sources.landing import read_landing_csv
-from vitrine.sources.tables import EmptyResultError, read_table
+from vitrine.sources.tables import (
+    EmptyResultError,
+    current_folders,
+    read_table,
+    register_table,
+    replace_table,
+    retired_folders,
+    table_history,
+)
 from vitrine.sources.warehouse import Warehouse
 from vitrine.sources.workspace import new_run_dir
 
@@ -44,6 +54,20 @@ def _sorted(df):
     return sorted(rows_of(df), key=repr)
 
 
+def _partitions(spark, table: str) -> list[str]:
+    """Partition folders of the table's current rows."""
+    [folder] = current_folders(spark, table)
+    return sorted(p for p in os.listdir(folder.removeprefix("file:")) if "=" in p)
+
+
+def _files(folder: str) -> dict[str, float]:
+    """Every data file below a folder with its time of change."""
+    found = {}
+    for where, _, names in os.walk(folder.removeprefix("file:")):
+        found |= {os.path.join(where, n): os.path.getmtime(os.path.join(where, n)) for n in names if n.endswith(".parquet")}
+    return found
+
+
 def test_ingest_rerun_and_relanding_change_nothing(spark):
     wh = _wh(spark)
     landing = landing_customers(spark, CUSTOMERS)
@@ -88,7 +112,8 @@ def test_orders_are_typed_and_an_empty_status_reads_back_null(spark):
     got = {r.order_id: (r.order_status, r.order_purchase_timestamp) for r in table.collect()}
     assert got["o3"] == (None, dt.datetime(2024, 1, 1, 10))
     assert "o4" not in got and report.rows_quarantined == 1
-    assert spark.read.parquet(wh.quarantine(specs.ORDERS)).first().reasons == ["bad_time"]
+    rejected = ingest.read_quarantine(spark, specs.ORDER_LANDING, wh.quarantine(specs.ORDERS))
+    assert [(r.order_id, r.reasons) for r in rejected.collect()] == [("o4", ["bad_time"])]
 
 
 def test_publish_replaces_snapshot_and_refuses_empty(spark):
@@ -99,13 +124,12 @@ def test_publish_replaces_snapshot_and_refuses_empty(spark):
         customers, orders, wh, dt.date(2024, 6, 30), 90)
     assert report.rows == 2
     folder = wh.path(specs.CLIENTES_ATIVOS)
-    assert sorted(p for p in os.listdir(folder.removeprefix("file:")) if p.startswith("customer_state")) == [
-        "customer_state=RJ", "customer_state=SP"]
+    assert _partitions(spark, folder) == ["customer_state=RJ", "customer_state=SP"]
     # A later snapshot in which SP has no active customer drops its partition.
     second, _ = publish.publish_active_customers(customers, orders, wh, dt.date(2024, 9, 10), 90)
     assert [r.customer_id for r in second.collect()] == ["c2"]
-    assert sorted(p for p in os.listdir(folder.removeprefix("file:")) if p.startswith("customer_state")) == [
-        "customer_state=RJ"]
+    assert _partitions(spark, folder) == ["customer_state=RJ"]
+    assert [r.customer_id for r in spark.table("clientes_domain.clientes_ativos_v1").collect()] == ["c2"]
     before = _sorted(second)
     with pytest.raises(EmptyResultError):
         publish.publish_active_customers(customers, orders, wh, dt.date(2026, 6, 1), 90)
@@ -189,8 +213,6 @@ def test_upsert_reapplying_changes_nothing_and_resumes(spark):
         "2024-01-09 00:00:00", "b.csv", dt.datetime(2024, 2, 1))]))
     after = _upsert(spark, later, wh, [])
     assert [r.order_status for r in after.collect()] == ["delivered"]
-    files = os.listdir(wh.path(specs.ORDERS).removeprefix("file:"))
-    assert "order_status=created" not in files
 
 
 def _csv(folder: str, name: str, text: str) -> str:
@@ -229,22 +251,171 @@ def test_order_csv_to_typed_table(spark):
     assert _sorted(read_table(spark, specs.ORDERS, wh.path(specs.ORDERS))) == before
 
 
-def test_register_product_tables_from_registry(spark, small_dir):
-    from vitrine.jobs.cycle import register_product_tables
+def test_a_small_merge_leaves_earlier_files_and_repeats_no_bad_row(spark):
+    def order(key, day, landed, buyer="c1"):
+        return (key, buyer, "created", f"2024-01-{day:02d} 10:00:00", None, None, None,
+                "2024-01-09 00:00:00", "a.csv", dt.datetime(2024, landed, 1))
 
-    rows = {r.table_name: r for r in register_product_tables(spark, small_dir).collect()}
+    first = [order(f"o{i}", i, 1) for i in range(1, 9)] + [order("bad", 1, 1, buyer=None)]
+    wh = _wh(spark)
+    _upsert(spark, landing_orders(spark, first), wh, [])
+    before = _files(wh.root)
+    landing = landing_orders(spark, first + [order("o1", 20, 2)])
+    table = _upsert(spark, landing, wh, [])
+    after = _files(wh.root)
+    assert {f: t for f, t in after.items() if f in before} == before
+    assert {r.order_id: r.order_purchase_timestamp.day for r in table.collect()}["o1"] == 20
+    _upsert(spark, landing, wh, [])
+    rejected = ingest.read_quarantine(spark, specs.ORDER_LANDING, wh.quarantine(specs.ORDERS))
+    assert [r.order_id for r in rejected.collect()] == ["bad"]
+
+
+def test_many_merges_are_folded_without_changing_the_table(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "MOST_PARTS", 2)
+    rows = [(f"o{i % 3}", "c1", "created", f"2024-01-0{i} 10:00:00", None, None, None, "2024-01-09 00:00:00",
+             "a.csv", dt.datetime(2024, i, 1)) for i in range(1, 6)]
+    landing, wh = landing_orders(spark, rows), _wh(spark)
+    table = _upsert(spark, landing, wh, [dt.datetime(2024, i, 2) for i in range(1, 6)])
+    assert len(current_folders(spark, wh.path(upsert.changes_of(specs.ORDERS)))) <= 2
+    assert _sorted(table) == _sorted(ingest.current_orders(landing))
+    assert upsert.last_applied(spark, wh, specs.ORDERS) == dt.datetime(2024, 5, 1)
+
+
+def test_a_failing_write_leaves_the_old_table_to_every_reader(spark):
+    wh, spec = _wh(spark), specs.CUSTOMER
+    path = wh.path(spec)
+    old = ingest.current_customers(landing_customers(spark, CUSTOMERS[:2]))
+    held = replace_table(old, spec, path)
+    register_table(spark, spec, path, wh.database_location(spec))
+    want = _sorted(held)
+    breaks = F.when(F.col("customer_id") == "c3", F.raise_error(F.lit("disk lost"))).otherwise(F.col("customer_city"))
+    new = ingest.current_customers(landing_customers(spark, CUSTOMERS)).withColumn("customer_city", breaks.cast("string"))
+    with pytest.raises(Exception, match="disk lost"):
+        replace_table(new, spec, path)
+    assert _sorted(read_table(spark, spec, path)) == want == _sorted(spark.table(spec.qualified_name))
+    # The next good write switches both, and rows read before it stay readable.
+    replace_table(ingest.current_customers(landing_customers(spark, CUSTOMERS)), spec, path)
+    register_table(spark, spec, path, wh.database_location(spec))
+    assert read_table(spark, spec, path).count() == 5 == spark.table(spec.qualified_name).count()
+    assert _sorted(held) == want and len(retired_folders(spark, path)) == 1
+
+
+def test_ingest_counts_are_kept_with_the_table(spark):
+    wh = _wh(spark)
+    rows = [*CUSTOMERS, CUSTOMERS[0], ("c9", None, "1", "z", "SP", "a.csv", dt.datetime(2024, 1, 1))]
+    ingest.ingest_customers(landing_customers(spark, rows), wh.path(specs.CUSTOMER), wh.quarantine(specs.CUSTOMER))
+    [run] = table_history(spark, wh.path(specs.CUSTOMER)).collect()
+    assert run.counts == {"rows_read": 7, "rows_quarantined": 1, "duplicates_removed": 1, "rows_written": 5}
+
+
+# Made-up values that a CSV dialect could alter.
+AWKWARD = ["plain", "", None, " outer ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "line\nbreak", "cr\r\nlf",
+           "\ttab\t", "São João", "007", "NULL", "#x", "'", "\\N"]
+
+
+def test_every_text_survives_the_landing_files(spark):
+    folder = f"{tempfile.mkdtemp(prefix='landing-')}/customers"
+    rows = [(f"c{i}", v, v, "x", v) for i, v in enumerate(AWKWARD)]
+    with_header = [specs.CUSTOMER_COLUMNS, *rows]
+
+    def field(v):
+        return "" if v is None else '"' + v.replace('"', '""') + '"'
+
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w", newline="", encoding="utf-8") as f:
+        f.write("".join(",".join(map(field, r)) + "\n" for r in with_header))
+    got = read_landing_csv(spark, folder, specs.CUSTOMER_COLUMNS).select(*specs.CUSTOMER_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
+
+
+def _land(spark, folder, customers, orders):
+    """Both landings as CSV files, each row in a file of its own; texts here need no quotes."""
+    for name, df, columns in (("customers", customers, specs.CUSTOMER_COLUMNS), ("orders", orders, specs.ORDER_COLUMNS)):
+        df.select(*columns).repartition(3).write.option("header", True).csv(f"{folder}/{name}")
+
+
+def test_publish_from_csv_equals_the_product_and_fails_before_replacing(spark):
+    customers, orders = landing_customers(spark, CUSTOMERS[:3]), landing_orders(spark, ORDERS[:2])
+    folder, wh = new_run_dir(spark, "test-csv"), new_run_dir(spark, "test-warehouse")
+    _land(spark, folder, customers, orders)
+    as_of = dt.date(2024, 6, 30)
+    got = jobs.publish_from_csv(spark, folder, wh, as_of)
+    want = products.active_customers(ingest.current_customers(customers), ingest.current_orders(orders), as_of)
+    assert _sorted(got) == _sorted(want) and got.count() == 2
+    # An orders file without one of its columns: the customers file is good, yet nothing changes.
+    broken = new_run_dir(spark, "test-csv")
+    _land(spark, broken, landing_customers(spark, CUSTOMERS[:1]), orders)
+    orders.select(*specs.ORDER_COLUMNS[:-1]).coalesce(1).write.mode("append").option("header", True).csv(f"{broken}/orders")
+    with pytest.raises(Exception):
+        jobs.publish_from_csv(spark, broken, wh, as_of)
+    assert read_table(spark, specs.CUSTOMER, Warehouse(wh).path(specs.CUSTOMER)).count() == 3
+
+
+def test_a_stopped_backfill_resumes_and_a_repeat_adds_no_date(spark, monkeypatch):
+    customers = landing_customers(spark, CUSTOMERS[:3])
+    orders = landing_orders(spark, [
+        (f"o{i}", f"c{i}", "created", f"2024-06-0{i} 10:00:00", None, None, None, "2024-06-30 00:00:00",
+         "a.csv", dt.datetime(2024, 6, i, 5)) for i in range(1, 4)])
+    wh, ran = _wh(spark), []
+    whole_cycle = cycle.run_cycle
+
+    def counted(*args):
+        ran.append(args[3].day)
+        if len(ran) == 3:
+            raise RuntimeError("stopped")
+        return whole_cycle(*args, with_checks=False)
+
+    monkeypatch.setattr(cycle, "run_cycle", counted)
+    first, last = dt.date(2024, 6, 1), dt.date(2024, 6, 3)
+    with pytest.raises(RuntimeError):
+        cycle.backfill(customers, orders, wh, first, last, 90)
+    log = cycle.backfill(customers, orders, wh, first, last, 90)
+    assert ran == [1, 2, 3, 3]
+    want = [(first, 1), (dt.date(2024, 6, 2), 2), (last, 3)]
+    assert sorted((r.data_referencia, r.active_customers) for r in log.collect()) == want
+    table = wh.path(specs.CLIENTES_ATIVOS)
+    before = _sorted(read_table(spark, specs.CLIENTES_ATIVOS, table))
+    again = cycle.backfill(customers, orders, wh, first, last, 90)
+    assert ran[4:] == [1, 2, 3]
+    assert sorted((r.data_referencia, r.active_customers) for r in again.collect()) == want
+    assert _sorted(read_table(spark, specs.CLIENTES_ATIVOS, table)) == before
+
+
+def test_prepared_answers_equal_the_endpoint_and_are_read_alone(spark, small_dir):
+    folder = new_run_dir(spark, "test-warehouse")
+    answers = jobs.prepare_active_answers(spark, small_dir, folder)
+    active = read_table(spark, specs.CLIENTES_ATIVOS, Warehouse(folder).path(specs.CLIENTES_ATIVOS))
+    rows = answers.cache().collect()
+    published = active.cache()
+    for estado in [None, *specs.STATE_CODES]:
+        mine = sorted((r for r in rows if r.estado == estado), key=lambda r: r.position)
+        assert [r.position for r in mine] == list(range(1, len(mine) + 1))
+        assert [tuple(r)[2:] for r in mine] == rows_of(serving.serve_active(published, estado))
+    answers.unpersist(), published.unpersist()
+    for estado, condition in (("SP", "(estado#"), (None, "isnull(estado#")):
+        plan = serving.read_answer(answers, estado)._jdf.queryExecution().toString()
+        assert any("PartitionFilters: [" in line and condition in line for line in plan.split("\n"))
+    # Each task keeps the head of each state before anything is shuffled.
+    plan = serving.active_answers(active)._jdf.queryExecution().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_register_product_tables_from_registry(spark, small_dir):
+    folder = new_run_dir(spark, "test-warehouse")
+    rows = {r.table_name: r for r in jobs.register_product_tables(spark, small_dir, folder).collect()}
     registry = {r.table_name: r for r in spark.read.parquet(
         f"{small_dir}/product_registry.parquet").collect()}
     listed = {t for t, r in registry.items() if r.kind in ("product", "internal")}
-    assert set(rows) == listed
-    known = {"customer", "orders", "clientes_por_estado_v1", "clientes_ativos_v1"}
-    assert {t for t, r in rows.items() if r.registered} == known & listed
-    for t in known & listed:
-        props = rows[t].properties
-        assert props["product_owner"] == registry[t].owner
-        assert spark.catalog.tableExists(f"{rows[t].database}.{t}")
-    active = spark.table("clientes_domain.clientes_ativos_v1")
-    assert active.count() > 0 and "customer_state" in active.columns
+    assert set(rows) == listed == {t for t, r in rows.items() if r.registered} and len(listed) == 8
+    for t in listed:
+        assert rows[t].properties["product_owner"] == registry[t].owner
+        table = spark.table(f"{rows[t].database}.{t}")
+        assert table.count() > 0
+        assert registry[t].partition_key is None or registry[t].partition_key in table.columns
+    # Registering again writes nothing.
+    files = _files(folder)
+    jobs.register_product_tables(spark, small_dir, folder)
+    assert _files(folder) == files
 
 
 def test_source_without_a_declared_column_fails_by_name(spark):

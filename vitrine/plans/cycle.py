@@ -1,10 +1,10 @@
 """The scheduled cycle: ingest both landings, publish both products, run the checks.
 
-The date is taken once per run and passed to every step. An ingest failure
-stops the cycle before anything is published; a failed publish leaves that
-product's previous snapshot. Products are built from the written tables, so
-their filters reach the Parquet scans. Rerunning with the same inputs writes
-the same tables.
+The date is taken once per run and passed to every step. Both landings are read
+whole before either table is switched to its new rows, so a failing ingest
+changes nothing; a failed publish leaves that product's previous snapshot.
+Products are built from the written tables, so their filters reach the Parquet
+scans. Rerunning with the same inputs leaves the same tables.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import specs
-from vitrine.plans import ingest, products, publish, quality
-from vitrine.sources.tables import read_table, register_table
+from vitrine.operators.dedupe import first_per_key
+from vitrine.plans import ingest, publish, quality
+from vitrine.plans.history import landed_by
+from vitrine.sources.tables import append_table, read_table, register_table, replace_table
 from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.workspace import path_exists
 
-METRICS_SCHEMA = (
-    "data_referencia date, window_days int, customers_ingested bigint, "
-    "orders_ingested bigint, states bigint, total_clientes bigint, active_customers bigint"
-)
+#: Landings up to this time of the day belong to a day's publication.
+PUBLISH_TIME = _dt.time(6)
 
 
 def today_utc() -> _dt.date:
@@ -66,6 +67,44 @@ def all_checks(
     }
 
 
+def ingest_both(
+    customer_landing: DataFrame, order_landing: DataFrame, warehouse: Warehouse
+) -> tuple[ingest.StagedIngest, ingest.StagedIngest]:
+    """Replace the customer and orders tables together; return what was written.
+
+    Both landings are read to their end first. An unreadable file, a missing column
+    or a landing without good rows therefore leaves both tables as they were.
+    """
+    spark = customer_landing.sparkSession
+    customers = ingest.stage_customers(
+        customer_landing, warehouse.path(specs.CUSTOMER), warehouse.quarantine(specs.CUSTOMER)
+    )
+    orders = ingest.stage_orders(
+        order_landing, warehouse.path(specs.ORDERS), warehouse.quarantine(specs.ORDERS)
+    )
+    for staged in (customers, orders):
+        staged.commit(spark)
+        spec = staged.table.spec
+        register_table(spark, spec, warehouse.path(spec), warehouse.database_location(spec))
+    return customers, orders
+
+
+def publish_from_landing(
+    customer_landing: DataFrame,
+    order_landing: DataFrame,
+    warehouse: Warehouse,
+    as_of: _dt.date = specs.DEFAULT_AS_OF,
+    days: int = specs.DEFAULT_WINDOW_DAYS,
+) -> DataFrame:
+    """Ingest both landings, publish the active-customer product and return it."""
+    spark = customer_landing.sparkSession
+    customers, orders = ingest_both(customer_landing, order_landing, warehouse)
+    table, _ = publish.publish_active_customers(
+        customers.table.rows(spark), orders.table.rows(spark), warehouse, as_of, days
+    )
+    return table
+
+
 def run_cycle(
     customer_landing: DataFrame,
     order_landing: DataFrame,
@@ -77,14 +116,8 @@ def run_cycle(
     """Run one cycle and return its metrics as a one-row DataFrame."""
     spark: SparkSession = customer_landing.sparkSession
     as_of = as_of or today_utc()
-    customers, c_report = ingest.ingest_customers(
-        customer_landing, warehouse.path(specs.CUSTOMER), warehouse.quarantine(specs.CUSTOMER)
-    )
-    orders, o_report = ingest.ingest_orders(
-        order_landing, warehouse.path(specs.ORDERS), warehouse.quarantine(specs.ORDERS)
-    )
-    for spec in (specs.CUSTOMER, specs.ORDERS):
-        register_table(spark, spec, warehouse.path(spec), warehouse.database_location(spec))
+    c_ingest, o_ingest = ingest_both(customer_landing, order_landing, warehouse)
+    customers, orders = c_ingest.table.rows(spark), o_ingest.table.rows(spark)
     by_state, s_report = publish.publish_customers_by_state(customers, warehouse, as_of)
     active, a_report = publish.publish_active_customers(customers, orders, warehouse, as_of, days)
     if with_checks:
@@ -93,36 +126,69 @@ def run_cycle(
                 customer_landing, order_landing, customers, orders, by_state, active, as_of, days
             )
         )
-        checks.withColumn("data_referencia", F.lit(as_of)).write.mode("overwrite").parquet(
-            warehouse.checks()
+        replace_table(
+            checks.withColumn("data_referencia", F.lit(as_of)), specs.RUN_CHECKS, warehouse.path(specs.RUN_CHECKS)
         )
     row = (
         as_of,
         days,
-        c_report.rows_written,
-        o_report.rows_written,
+        c_ingest.report.rows_written,
+        o_ingest.report.rows_written,
         s_report.rows,
         s_report.total_clientes,
         a_report.rows,
     )
-    return spark.createDataFrame([row], METRICS_SCHEMA)
+    return spark.createDataFrame([row], specs.RUN_METRICS)
 
 
 def read_checks(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return spark.read.parquet(warehouse.checks())
+    """The check results of the last cycle."""
+    return read_table(spark, specs.RUN_CHECKS, warehouse.path(specs.RUN_CHECKS))
 
 
-def read_product(spark: SparkSession, warehouse: Warehouse, spec: specs.TableSpec) -> DataFrame:
-    return read_table(spark, spec, warehouse.path(spec))
+def _backfill_entries(spark: SparkSession, path: str) -> list:
+    """The backfill log, oldest entry first: one short row per date and run."""
+    if not path_exists(spark, path):
+        return []
+    return read_table(spark, specs.BACKFILL_LOG, path).orderBy("number").collect()
 
 
-def products_from_tables(
-    spark: SparkSession, warehouse: Warehouse, as_of: _dt.date, days: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both products computed from the written customer and orders tables."""
-    customers = read_table(spark, specs.CUSTOMER, warehouse.path(specs.CUSTOMER))
-    orders = read_table(spark, specs.ORDERS, warehouse.path(specs.ORDERS))
-    return (
-        products.customers_by_state(customers, as_of),
-        products.active_customers(customers, orders, as_of, days),
+def backfill(
+    customer_landing: DataFrame,
+    order_landing: DataFrame,
+    warehouse: Warehouse,
+    first: _dt.date,
+    last: _dt.date,
+    days: int = specs.DEFAULT_WINDOW_DAYS,
+) -> DataFrame:
+    """Run the cycle for every date from ``first`` to ``last``, in one warehouse.
+
+    Each date sees only what had landed by its publish time. A date is logged once
+    its cycle is complete, so a stopped backfill, started again with the same dates
+    and window, goes on at the first unfinished date; one that was complete runs
+    anew. Returns the log: one row per date with that run's metrics. The tables
+    hold what the last date's run wrote.
+    """
+    spark, path = customer_landing.sparkSession, warehouse.path(specs.BACKFILL_LOG)
+    log = _backfill_entries(spark, path)
+    newest = log[-1] if log else None
+    date = first
+    if newest and (newest.first_date, newest.last_date, newest.window_days) == (first, last, days) and newest.data_referencia < last:
+        date = newest.data_referencia + _dt.timedelta(days=1)
+    number = newest.number if newest else 0
+    while date <= last:
+        publish_time = _dt.datetime.combine(date, PUBLISH_TIME)
+        metrics = run_cycle(
+            landed_by(customer_landing, publish_time), landed_by(order_landing, publish_time), warehouse, date, days
+        )
+        number += 1
+        entry = metrics.withColumns(
+            {"number": F.lit(number).cast("bigint"), "first_date": F.lit(first), "last_date": F.lit(last)}
+        )
+        append_table(entry.coalesce(1), specs.BACKFILL_LOG, path)
+        date += _dt.timedelta(days=1)
+    mine = (F.col("first_date") == F.lit(first)) & (F.col("last_date") == F.lit(last)) & (F.col("window_days") == days)
+    newest_of_date = first_per_key(
+        read_table(spark, specs.BACKFILL_LOG, path).where(mine), ["data_referencia"], [("number", "desc")]
     )
+    return newest_of_date.select(*specs.RUN_METRICS.names)

@@ -10,9 +10,10 @@ times are typed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -21,7 +22,7 @@ from vitrine.functions.states import is_state_code
 from vitrine.functions.times import is_landing_time, parse_landing_time
 from vitrine.operators.dedupe import first_per_key
 from vitrine.operators.rules import Rule, broken_rules, rule_violations
-from vitrine.sources.tables import EmptyResultError, read_table, replace_table
+from vitrine.sources.tables import EmptyResultError, Staged, read_table, stage
 
 # ---------------------------------------------------------------- row rules
 
@@ -185,70 +186,91 @@ class IngestReport:
     rows_written: int
 
 
-def ingest_customers(
-    landing: DataFrame, table_path: str, quarantine_path: str
-) -> tuple[DataFrame, IngestReport]:
-    """Replace the customer table, partitioned by state, from landed rows.
+@dataclass
+class StagedIngest:
+    """One landing read whole and written beside its table; readers see it after ``commit``."""
 
-    Fails without writing when no good row remains; the quarantine receives the
-    bad rows with their reasons. Returns the table read back and the counts.
-    """
-    return _run_ingest(
-        landing,
-        customer_is_bad(),
-        current_customers,
-        quarantined_customers(landing),
-        specs.CUSTOMER,
-        table_path,
-        quarantine_path,
-    )
+    table: Staged
+    quarantine: Staged
+    report: IngestReport
 
+    def commit(self, spark: SparkSession) -> DataFrame:
+        """Switch the quarantine and the table to the new rows, with the run's counts."""
+        counts = asdict(self.report)
+        self.quarantine.commit(spark, counts)
+        return self.table.commit(spark, counts)
 
-def ingest_orders(
-    landing: DataFrame, table_path: str, quarantine_path: str
-) -> tuple[DataFrame, IngestReport]:
-    """Replace the orders table, partitioned by status, from landed rows.
 
-    Every time column is parsed while staging, before the table is touched.
+def stage_customers(landing: DataFrame, table_path: str, quarantine_path: str) -> StagedIngest:
+    """Write the customer table, partitioned by state, without replacing the current one.
+
+    Fails when no good row remains. Bad rows are written with their reasons.
     """
-    return _run_ingest(
-        landing,
-        order_is_bad(),
-        current_orders,
-        quarantined_orders(landing),
-        specs.ORDERS,
-        table_path,
-        quarantine_path,
+    return _stage_ingest(
+        landing, customer_is_bad(), current_customers, quarantined_customers, specs.CUSTOMER,
+        specs.CUSTOMER_LANDING, table_path, quarantine_path,
     )
 
 
-def ingest_order_items(
-    landing: DataFrame, table_path: str, quarantine_path: str
-) -> tuple[DataFrame, IngestReport]:
-    """Replace the order items table from landed rows; unreadable amounts are quarantined."""
+def stage_orders(landing: DataFrame, table_path: str, quarantine_path: str) -> StagedIngest:
+    """Write the orders table, partitioned by status, without replacing the current one."""
+    return _stage_ingest(
+        landing, order_is_bad(), current_orders, quarantined_orders, specs.ORDERS,
+        specs.ORDER_LANDING, table_path, quarantine_path,
+    )
+
+
+def stage_order_items(landing: DataFrame, table_path: str, quarantine_path: str) -> StagedIngest:
+    """Write the order items table without replacing the current one; unreadable amounts are quarantined."""
     rules = order_item_rules()
-    return _run_ingest(
+    return _stage_ingest(
         landing,
         _any_broken(rules),
         current_order_items,
-        landing.where(_any_broken(rules)).withColumn("reasons", broken_rules(rules)),
+        lambda rows: rows.where(_any_broken(rules)).withColumn("reasons", broken_rules(rules)),
         specs.ORDER_ITEMS,
+        specs.ORDER_ITEM_LANDING,
         table_path,
         quarantine_path,
     )
 
 
-def _run_ingest(
+def ingest_customers(
+    landing: DataFrame, table_path: str, quarantine_path: str
+) -> tuple[DataFrame, IngestReport]:
+    """Replace the customer table from landed rows; return it and the counts."""
+    staged = stage_customers(landing, table_path, quarantine_path)
+    return staged.commit(landing.sparkSession), staged.report
+
+
+def ingest_orders(
+    landing: DataFrame, table_path: str, quarantine_path: str
+) -> tuple[DataFrame, IngestReport]:
+    """Replace the orders table from landed rows; return it and the counts."""
+    staged = stage_orders(landing, table_path, quarantine_path)
+    return staged.commit(landing.sparkSession), staged.report
+
+
+def ingest_order_items(
+    landing: DataFrame, table_path: str, quarantine_path: str
+) -> tuple[DataFrame, IngestReport]:
+    """Replace the order items table from landed rows; return it and the counts."""
+    staged = stage_order_items(landing, table_path, quarantine_path)
+    return staged.commit(landing.sparkSession), staged.report
+
+
+def _stage_ingest(
     landing: DataFrame,
     is_bad: Column,
-    build,
-    quarantine: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    quarantined: Callable[[DataFrame], DataFrame],
     spec: specs.TableSpec,
+    landing_spec: specs.TableSpec,
     table_path: str,
     quarantine_path: str,
-) -> tuple[DataFrame, IngestReport]:
-    # Observations on the scan and on the result are filled by the staging
-    # write, so the counts come from the same pass that builds the table.
+) -> StagedIngest:
+    # Observations on the scan and on the result are filled by the write, so the
+    # counts come from the same pass that builds the table.
     seen = Observation()
     observed = landing.observe(
         seen, F.count(F.lit(1)).alias("read"), F.count_if(is_bad).alias("bad")
@@ -256,15 +278,19 @@ def _run_ingest(
     written = Observation()
     result = build(observed).observe(written, F.count(F.lit(1)).alias("rows"))
 
-    def require_rows(staged: DataFrame) -> None:
-        if staged.isEmpty():
+    def require_rows(rows: DataFrame) -> None:
+        if rows.isEmpty():
             raise EmptyResultError(f"{spec.name}: no good landed row; table kept")
 
-    # The quarantine comes first: should it fail, the table is still the previous one.
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    table = replace_table(result, spec, table_path, check=require_rows)
+    quarantine = stage(quarantined(landing), specs.quarantine_of(landing_spec), quarantine_path)
+    table = stage(result, spec, table_path, require_rows)
     read, bad, rows = seen.get["read"], seen.get["bad"], written.get["rows"]
-    return table, IngestReport(read, bad, read - bad - rows, rows)
+    return StagedIngest(table, quarantine, IngestReport(read, bad, read - bad - rows, rows))
+
+
+def read_quarantine(spark: SparkSession, landing_spec: specs.TableSpec, path: str) -> DataFrame:
+    """The landed rows that ingestion rejected, with their reasons."""
+    return read_table(spark, specs.quarantine_of(landing_spec), path)
 
 
 def read_customers(spark, path: str) -> DataFrame:

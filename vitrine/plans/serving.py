@@ -7,11 +7,11 @@ cleaned and validated before any data is read; an invalid state raises
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import specs
-from vitrine.functions.states import classify_state, clean_code, clean_state
+from vitrine.functions.states import classify_state, clean_code, clean_state, is_state_code
 
 SERVE_ACTIVE_COLUMNS = [
     "customer_id",
@@ -57,6 +57,40 @@ def serve_active(
     )
 
 
+def active_answers(active: DataFrame, limit: int = specs.SERVE_ACTIVE_LIMIT) -> DataFrame:
+    """The rows of every answer of the active-customer endpoint, in one pass.
+
+    ``estado`` is the filter (null: none) and ``position`` the place in its answer.
+    Each stored state is cut to its first ``limit`` rows, which Spark does in every
+    task before it shuffles; the unfiltered answer is then found among those.
+    """
+    newest = [F.col("ultima_compra").desc_nulls_last(), F.col("customer_id").asc()]
+
+    def place(within: str) -> Column:
+        return F.row_number().over(Window.partitionBy(within).orderBy(*newest))
+
+    heads = (
+        active.select(*SERVE_ACTIVE_COLUMNS)
+        .withColumn("position", place("customer_state"))
+        .where(F.col("position") <= limit)
+    )
+    nothing = F.lit(None).cast("string")
+    filters = F.when(is_state_code("customer_state"), F.array("customer_state", nothing)).otherwise(F.array(nothing))
+    return (
+        heads.withColumn("estado", F.explode(filters))
+        .withColumn("position", place("estado"))
+        .where(F.col("position") <= limit)
+        .select(*specs.ACTIVE_ANSWERS.columns)
+    )
+
+
+def read_answer(answers: DataFrame, estado: str | None) -> DataFrame:
+    """One prepared answer, in order, for a raw ``estado`` parameter; only its own files are read."""
+    code = parse_estado(estado)
+    mine = F.col("estado").isNull() if code is None else F.col("estado") == F.lit(code)
+    return answers.where(mine).orderBy("position").select(*SERVE_ACTIVE_COLUMNS)
+
+
 def to_json_records(df: DataFrame) -> DataFrame:
     """One JSON object per row, keys in column order, nulls written as null."""
     return df.select(

@@ -1,16 +1,14 @@
-"""Merging landing batches into the partitioned customer and orders tables.
-
-Batches are applied in increasing ``landed_at``. Within what is applied at
-once, the newest landed row per key wins (ties by the ingest rule); a later
-batch always replaces what an earlier one stored, because arrival order
-decides. Applying batches one by one or several at a time therefore gives the
-same table, and so does re-applying a batch.
-
-Plain Parquet has no row-level update, so a merge rewrites whole partitions,
-but only those it touches: the partitions of the incoming rows and those that
-hold older versions of their keys. A partition left without rows is emptied by
-a static overwrite. After each merge the last applied ``landed_at`` is recorded,
-so a stopped run resumes after it.
+"""Merging landing batches into the customer and orders tables.
+
+A batch is reduced to one row per key and added to the table as a part of its
+own; files written earlier stay as they are, so the cost of a merge follows the
+size of the batch. Readers take the newest landed row of every key (ties by the
+ingest rule), which makes the result independent of how the rows were batched.
+Parts are folded into one from time to time, which keeps reads cheap.
+
+Each part is committed together with how far the source had been read. A batch
+that was already merged is skipped, for the table and its quarantine alike, so a
+stopped run resumes where it was and repeats nothing.
 """
 
 from __future__ import annotations
@@ -18,144 +16,117 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from vitrine import specs
 from vitrine.operators.dedupe import first_per_key
-from vitrine.sources.tables import (
-    ensure_registered,
-    read_table,
-    register_table,
-    sync_partitions,
-)
+from vitrine.sources.tables import current_folders, last_commit, read_table, stage
 from vitrine.sources.warehouse import Warehouse
-from vitrine.sources.workspace import new_run_dir
 
-PROGRESS_SCHEMA = "table_name string, last_landed_at timestamp_ntz"
+#: Parts that a table may have before they are folded into one.
+MOST_PARTS = 24
 
+_EPOCH = _dt.datetime(1970, 1, 1)
+_MICROSECOND = _dt.timedelta(microseconds=1)
 
-def last_applied(spark: SparkSession, warehouse: Warehouse, spec: specs.TableSpec) -> _dt.datetime | None:
-    """The last ``landed_at`` merged into ``spec``'s table, or None before the first merge."""
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(warehouse.progress(spec.name)).collect()
-    except AnalysisException:
-        return None
-    return rows[0].last_landed_at if rows else None
-
-
-def _record(spark: SparkSession, warehouse: Warehouse, spec: specs.TableSpec, at: _dt.datetime) -> None:
-    spark.createDataFrame([(spec.name, at)], PROGRESS_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(warehouse.progress(spec.name))
-
-
-def _partition_predicate(column: str, values: list) -> F.Column:
-    col = F.col(column)
-    non_null = [v for v in values if v is not None]
-    cond = col.isin(non_null) if non_null else F.lit(False)
-    return cond | col.isNull() if None in values else cond
-
-
-def _sql_value(v: str | None) -> str:
-    # Null and the empty string are both stored in the default partition.
-    if v is None or v == "":
-        return "NULL"
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def merge_rows(new: DataFrame, spec: specs.TableSpec, warehouse: Warehouse) -> None:
-    """Insert or replace ``new`` (one row per key) in the table of ``spec``."""
-    spark = new.sparkSession
-    key, part = spec.key[0], spec.partition_by[0]
-    path = warehouse.path(spec)
-    new = spark.read.parquet(_stage(new, spec))
-    if not _has_data(spark, path):
-        new.select(*spec.columns).write.partitionBy(part).mode("append").parquet(path)
-        register_table(spark, spec, path, warehouse.database_location(spec))
-        return
-    ensure_registered(spark, spec, path, warehouse.database_location(spec))
-    existing = read_table(spark, spec, path)
-    # Touched partitions: a small list of partition values, not rows.
-    older = existing.join(new.select(key), key, "left_semi").select(part)
-    touched = [r[0] for r in new.select(part).union(older).distinct().collect()]
-    in_touched = _partition_predicate(part, touched)
-    kept = existing.where(in_touched).join(new.select(key), key, "left_anti")
-    merged = spark.read.parquet(_stage(kept.unionByName(new.select(*spec.columns)), spec))
-    (
-        merged.select(*spec.columns)
-        .write.partitionBy(part)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(path)
-    )
-    remaining = {r[0] for r in merged.select(part).distinct().collect()}
-    nothing = ", ".join(
-        f"CAST(NULL AS {spec.field(c).dataType.simpleString()}) AS `{c}`" for c in spec.data_columns
-    )
-    for value in touched:
-        if value not in remaining and not (value == "" and None in remaining):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE `{spec.database}`.`{spec.name}` "
-                f"PARTITION (`{part}` = {_sql_value(value)}) "
-                f"SELECT {nothing} WHERE FALSE"
-            )
-    sync_partitions(spark, spec)
 
+def changes_of(spec: specs.TableSpec) -> specs.TableSpec:
+    """The table that keeps the landed rows behind ``spec``'s current rows."""
+    landing = specs.LANDING_OF[spec.name]
+    return specs.TableSpec(f"{spec.name}_changes", spec.database, landing.schema, spec.key)
 
-def _stage(df: DataFrame, spec: specs.TableSpec) -> str:
-    """Write rows to a fresh folder of this run so the merge reads a fixed input."""
-    staging = new_run_dir(df.sparkSession, f"staging/{spec.name}")
-    df.write.mode("overwrite").parquet(staging)
-    return staging
 
+def merge_batch(
+    rows: DataFrame,
+    spec: specs.TableSpec,
+    warehouse: Warehouse,
+    is_bad: Column,
+    reasons: Column,
+    order: list[tuple[str, str]],
+    mark: int,
+) -> None:
+    """Merge landed rows into the table of ``spec``; bad ones go to the quarantine.
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    ``mark`` grows from batch to batch and says how far the source has been read.
+    """
+    spark = rows.sparkSession
+    rejected = specs.quarantine_of(specs.LANDING_OF[spec.name])
+    merged = changes_of(spec)
+    for target, path, made in (
+        (rejected, warehouse.quarantine(spec), lambda: rows.where(is_bad).withColumn("reasons", reasons)),
+        (merged, warehouse.path(merged), lambda: first_per_key(rows.where(~is_bad), spec.key, order)),
+    ):
+        last = last_commit(spark, path)
+        if last is None or last.mark < mark:
+            stage(made(), target, path).commit(spark, replaces=False, mark=mark)
+    if len(current_folders(spark, warehouse.path(merged))) > MOST_PARTS:
+        fold_parts(spark, spec, warehouse, order)
+
+
+def fold_parts(
+    spark: SparkSession, spec: specs.TableSpec, warehouse: Warehouse, order: list[tuple[str, str]]
+) -> None:
+    """Replace the parts of a merged table by one with the current row of every key."""
+    merged = changes_of(spec)
+    path = warehouse.path(merged)
+    last = last_commit(spark, path)
+    newest = first_per_key(read_table(spark, merged, path), spec.key, order)
+    stage(newest, merged, path).commit(spark, mark=last.mark)
+
+
+def read_merged(
+    spark: SparkSession,
+    spec: specs.TableSpec,
+    warehouse: Warehouse,
+    order: list[tuple[str, str]],
+    shape: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The current rows of a merged table: the newest landed row of every key."""
+    merged = changes_of(spec)
+    path = warehouse.path(merged)
+    if not current_folders(spark, path):
+        return spark.createDataFrame([], spec.schema)
+    return shape(first_per_key(read_table(spark, merged, path), spec.key, order))
+
+
+def last_applied(spark: SparkSession, warehouse: Warehouse, spec: specs.TableSpec) -> _dt.datetime | None:
+    """The last ``landed_at`` merged into ``spec``'s table, or None before the first merge."""
+    last = last_commit(spark, warehouse.path(changes_of(spec)))
+    return _EPOCH + last.mark * _MICROSECOND if last else None
 
 
 def apply_batches(
     landing: DataFrame,
     spec: specs.TableSpec,
     warehouse: Warehouse,
-    is_bad: F.Column,
+    is_bad: Column,
     order: list[tuple[str, str]],
     shape: Callable[[DataFrame], DataFrame],
     boundaries: list[_dt.datetime],
+    reasons: Column | None = None,
 ) -> DataFrame:
     """Merge landing rows in chunks ending at each boundary (increasing), then the rest.
 
-    Resumes after the recorded last ``landed_at``. Bad rows of each chunk are
-    appended to the quarantine. Returns the table read back.
+    Resumes after the recorded last ``landed_at``. Returns the table read back.
     """
     spark = landing.sparkSession
-    start = last_applied(spark, warehouse, spec)
-    ends: list[_dt.datetime | None] = [b for b in boundaries if start is None or b > start]
-    ends.append(None)
+    reasons = F.lit(None).cast("array<string>") if reasons is None else reasons
+    lower = last_applied(spark, warehouse, spec)
+    ends: list[_dt.datetime | None] = [b for b in boundaries if lower is None or b > lower]
     ts = F.col("landed_at")
-    lower = start
-    for end in ends:
-        cond = F.lit(True)
+    for end in [*ends, None]:
+        chunk = landing
         if lower is not None:
-            cond = cond & (ts > F.lit(lower).cast("timestamp_ntz"))
+            chunk = chunk.where(ts > F.lit(lower).cast("timestamp_ntz"))
         if end is not None:
-            cond = cond & (ts <= F.lit(end).cast("timestamp_ntz"))
-        chunk = landing.where(cond)
+            chunk = chunk.where(ts <= F.lit(end).cast("timestamp_ntz"))
         newest = chunk.agg(F.max("landed_at")).first()[0]
         if newest is None:
-            lower = end if end is not None else lower
             continue
-        chunk.where(is_bad).write.mode("append").parquet(warehouse.quarantine(spec))
-        best = first_per_key(chunk.where(~is_bad), list(spec.key), order)
-        merge_rows(shape(best), spec, warehouse)
-        _record(spark, warehouse, spec, newest)
+        merge_batch(chunk, spec, warehouse, is_bad, reasons, order, (newest - _EPOCH) // _MICROSECOND)
         lower = newest
-    return read_table(spark, spec, warehouse.path(spec))
+    return read_merged(spark, spec, warehouse, order, shape)
 
 
 def yearly_boundaries(landing: DataFrame) -> list[_dt.datetime]:

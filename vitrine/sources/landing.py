@@ -8,6 +8,8 @@ as the upstream systems drop them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,22 +78,37 @@ def _utc_time(instant: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
-def read_landing_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read headed landing CSV files as text columns, with file and landing time.
+def read_landing_csv(
+    spark: SparkSession, path: str, columns: tuple[str, ...], stamped: bool = False
+) -> DataFrame:
+    """Read headed UTF-8 landing CSV files as text columns, with file and landing time.
 
-    The header is checked by name (``enforceSchema=False``): a file whose header
+    Every text arrives as it was written: quotes are doubled inside a quoted field,
+    a backslash is an ordinary character, and quoted fields may hold commas, line
+    breaks and outer spaces. An empty field is null, a quoted empty field is an
+    empty text. The header is checked by name (``enforceSchema=False``): a file that
     lacks a declared column or orders them differently fails the read instead
     of shifting values between columns. A short or malformed row fails too
     (``FAILFAST``). Every value stays text; typing happens in the ingest job, so
     an unparseable time is quarantined rather than failing the whole load.
-    ``source_file`` and ``landed_at`` come from the file's metadata.
+
+    ``source_file`` and ``landed_at`` come from the file's metadata, or, if the files
+    are ``stamped``, from columns of these names that follow the others.
+    As fields may hold line breaks, a file is read by one task: land many files
+    rather than one huge one.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    stamps = ("source_file", "landed_at") if stamped else ()
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, *stamps)])
+    # Spark turns this marker into null. A fresh one can't occur in the files.
+    empty_field = uuid.uuid4().hex
     df = (
         spark.read.schema(schema)
-        .options(header=True, enforceSchema=False, mode="FAILFAST")
+        .options(header=True, enforceSchema=False, mode="FAILFAST", multiLine=True)
+        .options(quote='"', escape='"', nullValue=empty_field, emptyValue="")
         .csv(path)
     )
+    if stamped:
+        return df.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
     return df.select(
         *columns,
         F.col("_metadata.file_path").alias("source_file"),

@@ -27,6 +27,3 @@ class Warehouse:
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
-
-    def checks(self) -> str:
-        return f"{self.root}/checks/run_checks"

@@ -72,6 +72,12 @@ class TableSpec:
         return f"{self.database}.{self.name}"
 
 
+def quarantine_of(landing: TableSpec) -> TableSpec:
+    """Rejected rows of a landing table, with the names of the rules they break."""
+    reasons = T.StructField("reasons", T.ArrayType(T.StringType()))
+    return TableSpec(f"{landing.name}_quarantine", landing.database, T.StructType([*landing.schema.fields, reasons]))
+
+
 def _s(name: str, nullable: bool = True) -> T.StructField:
     return T.StructField(name, T.StringType(), nullable)
 
@@ -227,6 +233,83 @@ CLIENTES_ATIVOS_V2 = TableSpec(
     properties={**CLIENTES_ATIVOS.properties, "data_product": "clientes_ativos_v2", "version": "v2"},
 )
 
+# Every answer of the active-customer endpoint, one folder per state filter.
+ACTIVE_ANSWERS = TableSpec(
+    name="clientes_ativos_respostas",
+    database="clientes_domain",
+    schema=T.StructType(
+        [_s("estado"), T.StructField("position", T.IntegerType(), False)]
+        + [f for f in CLIENTES_ATIVOS.schema.fields if f.name != "data_referencia"]
+    ),
+    key=("estado", "position"),
+    partition_by=("estado",),
+)
+
+CLIENTES_POR_CIDADE = TableSpec(
+    name="clientes_por_cidade_v1",
+    database="clientes_domain",
+    schema=T.StructType(
+        [
+            _s("customer_state", False),
+            _s("customer_city"),
+            T.StructField("total_clientes", T.LongType(), False),
+            T.StructField("data_referencia", T.DateType(), False),
+        ]
+    ),
+    key=("customer_state", "customer_city"),
+    partition_by=("customer_state",),
+)
+
+PEDIDOS_POR_STATUS = TableSpec(
+    name="pedidos_por_status_v1",
+    database="pedidos_domain",
+    schema=T.StructType(
+        [_s("order_status"), T.StructField("month", T.DateType()), T.StructField("orders", T.LongType(), False)]
+    ),
+    key=("order_status", "month"),
+)
+
+PEDIDOS_ATRASADOS = TableSpec(
+    name="pedidos_atrasados_v1",
+    database="pedidos_domain",
+    schema=T.StructType(
+        [_s("order_id", False), _s("customer_id", False), _s("customer_state"), _s("order_status")]
+        + [
+            T.StructField(c, T.TimestampNTZType())
+            for c in ("order_purchase_timestamp", "order_estimated_delivery_date", "order_delivered_customer_date")
+        ]
+        + [T.StructField("dias_atraso", T.IntegerType(), False), T.StructField("data_referencia", T.DateType(), False)]
+    ),
+    key=("order_id",),
+    partition_by=("customer_state",),
+)
+
+# What one run of the daily cycle reports.
+RUN_METRICS = T.StructType(
+    [T.StructField("data_referencia", T.DateType()), T.StructField("window_days", T.IntegerType())]
+    + [
+        T.StructField(c, T.LongType())
+        for c in ("customers_ingested", "orders_ingested", "states", "total_clientes", "active_customers")
+    ]
+)
+
+RUN_CHECKS = TableSpec(
+    name="run_checks",
+    database="quality",
+    schema=T.StructType(
+        [_s("check_name"), _s("subject"), T.StructField("passed", T.BooleanType()), T.StructField("data_referencia", T.DateType())]
+    ),
+)
+
+BACKFILL_LOG = TableSpec(
+    name="backfill_log",
+    database="quality",
+    schema=T.StructType(
+        [T.StructField("number", T.LongType()), T.StructField("first_date", T.DateType()), T.StructField("last_date", T.DateType())]
+        + RUN_METRICS.fields
+    ),
+)
+
 PRODUCT_REGISTRY = TableSpec(
     name="product_registry",
     database="governance",
@@ -288,6 +371,11 @@ API_CALLS = TableSpec(
     ),
 )
 
+# The landing table behind each ingested table.
+LANDING_OF = {
+    CUSTOMER.name: CUSTOMER_LANDING, ORDERS.name: ORDER_LANDING, ORDER_ITEMS.name: ORDER_ITEM_LANDING
+}
+
 SOURCE_TABLES = {
     s.name: s
     for s in (
@@ -300,6 +388,3 @@ SOURCE_TABLES = {
         API_CALLS,
     )
 }
-
-PRODUCTS = {s.name: s for s in (CLIENTES_POR_ESTADO, CLIENTES_ATIVOS)}
-INTERNAL = {s.name: s for s in (CUSTOMER, ORDERS)}

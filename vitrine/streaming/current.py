@@ -1,12 +1,10 @@
-"""Continuous ingestion: the current row of every key, kept in streaming state.
+"""Continuous ingestion: every micro-batch is merged into the table as it lands.
 
-The newest landed row per key is a streaming aggregation (``min`` over the
-ingest order key), so the state store holds exactly one row per key and late
-rows are never dropped: a row counts by its ``landed_at``, whenever it
-arrives. Each micro-batch's improved rows are appended to a change log, one
-folder per batch id (a replayed batch rewrites its own folder), and the table
-is the last change of every key. Bad rows go to a quarantine through a
-separate file-sink query over the same source.
+The merge is that of ``vitrine.plans.upsert``: a batch becomes a part of its own,
+readers take the newest landed row of every key, and late rows count by their
+``landed_at`` whenever they arrive. The table is thus current after each
+micro-batch, and the stream keeps no state but its place in the source. A
+replayed batch is recognised by its number and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,20 +12,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vitrine import specs
-from vitrine.operators.dedupe import first_per_key, order_key
-from vitrine.sources.tables import read_table, replace_table
+from vitrine.plans.upsert import merge_batch, read_merged
 from vitrine.sources.warehouse import Warehouse
 from vitrine.streaming.runner import run_to_end, start
 
 
-def changes_path(warehouse: Warehouse, spec: specs.TableSpec) -> str:
-    return f"{warehouse.root}/_changes/{spec.name}"
-
-
-def stream_current_rows(
+def merge_stream(
     landing: DataFrame,
     spec: specs.TableSpec,
     is_bad: Column,
@@ -35,45 +28,15 @@ def stream_current_rows(
     order: list[tuple[str, str]],
     warehouse: Warehouse,
     available_now: bool = True,
-):
-    """Start the quarantine and current-row queries over a landing stream."""
-    key = list(spec.key)
-    quarantine = start(
-        landing.where(is_bad).withColumn("reasons", reasons).writeStream.format("parquet")
-        .option("path", warehouse.quarantine(spec)),
-        warehouse.checkpoint(f"{spec.name}/quarantine"),
-        available_now,
-    )
-    good = landing.where(~is_bad)
-    row = F.struct(*[F.col(c) for c in good.columns])
-    best = good.groupBy(*key).agg(
-        F.min(F.struct(order_key(good, order).alias("k"), row.alias("row"))).alias("best")
-    )
-    changes = changes_path(warehouse, spec)
+) -> StreamingQuery:
+    """Start merging a landing stream into the table of ``spec`` and its quarantine."""
 
-    def write_changes(batch, batch_id: int) -> None:
-        batch.select("best.row.*").write.mode("overwrite").parquet(
-            f"{changes}/batch_id={batch_id}"
-        )
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_batch(batch, spec, warehouse, is_bad, reasons, order, number)
 
-    current = start(
-        best.writeStream.outputMode("update").foreachBatch(write_changes),
-        warehouse.checkpoint(f"{spec.name}/current"),
-        available_now,
+    return start(
+        landing.writeStream.foreachBatch(merge), warehouse.checkpoint(f"{spec.name}/current"), available_now
     )
-    return [quarantine, current]
-
-
-def compact(
-    warehouse: Warehouse,
-    spec: specs.TableSpec,
-    shape: Callable[[DataFrame], DataFrame],
-    spark,
-) -> DataFrame:
-    """Replace the table with the last change of every key; return it read back."""
-    log = spark.read.parquet(changes_path(warehouse, spec))
-    latest = first_per_key(log, list(spec.key), [("batch_id", "desc")]).drop("batch_id")
-    return replace_table(shape(latest), spec, warehouse.path(spec))
 
 
 def ingest_stream(
@@ -86,10 +49,5 @@ def ingest_stream(
     warehouse: Warehouse,
 ) -> DataFrame:
     """Drain a landing stream into the table and return the table read back."""
-    run_to_end(stream_current_rows(landing, spec, is_bad, reasons, order, warehouse))
-    compact(warehouse, spec, shape, landing.sparkSession)
-    return read_table(landing.sparkSession, spec, warehouse.path(spec))
-
-
-def read_quarantine(spark, warehouse: Warehouse, spec: specs.TableSpec) -> DataFrame:
-    return spark.read.parquet(warehouse.quarantine(spec))
+    run_to_end([merge_stream(landing, spec, is_bad, reasons, order, warehouse)])
+    return read_merged(landing.sparkSession, spec, warehouse, order, shape)
