@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, cascade, exact, language, near, packing, quality, spans, toxicity
+from vitrine.llm import bpe, cascade, exact, language, near, packing, quality, spans, toxicity, whitening
 
 #: The tokenizer's file in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -111,3 +111,24 @@ def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's whitened value on each principal component.
+
+    ``deviation`` is null where it doesn't fit a long.
+    """
+    vectors = whitening.whole_vectors(read(spark, source, "embeddings").select("vec_id", "embedding"), "embedding").drop("embedding")
+    model, different = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(different, model)).alias("identity_error"),
+    )
