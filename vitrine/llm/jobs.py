@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, cascade, exact, language, near, packing, quality, spans, toxicity, whitening
+from vitrine.llm import bpe, cascade, exact, language, near, packing, quality, repair, simhash, spans, toxicity, whitening
 
 #: The tokenizer's file in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -132,3 +132,16 @@ def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
         F.get(explained, "place").alias("explained"),
         F.lit(whitening.identity_error(different, model)).alias("identity_error"),
     )
+
+
+def similar_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, its fingerprint and the group of documents with near ones."""
+    return simhash.near_duplicates(read(spark, source, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def repair_reports(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """A repair report for every ``conv_id`` of ``conversations``, whether or not it has turns."""
+    found = conversations.select("conv_id").distinct().join(repair.repair(turns), "conv_id", "left")
+    return found.fillna(repair.NOTHING).drop("turns")
