@@ -52,10 +52,10 @@ def test_fingerprint(text):
     assert simhash.fingerprint(text.encode()) == _plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("different", [1, 10**6, 10**9, 10**12])
-def test_masks_leave_no_near_pair_apart(different):
-    masks = simhash.equal_blocks(different)
-    rng = random.Random(different)
+@pytest.mark.parametrize("equal", [1, 2, 3, 4])
+def test_masks_leave_no_near_pair_apart(equal):
+    masks = simhash.equal_blocks(equal)
+    rng = random.Random(equal)
     for _ in range(3000):
         apart = sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4)))
         assert any(not m & apart for m in masks)

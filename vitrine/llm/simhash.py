@@ -26,8 +26,9 @@ from vitrine.llm.links import components
 WORDS = 4
 SEED = 42
 RADIUS = 4
-#: Different fingerprints that a group has on average, if they are spread evenly.
-GROUP = 32
+#: Blocks that two near fingerprints surely agree in. One more makes groups 50 to 100 times
+#: smaller, and two to three times as many rows.
+EQUAL = 2
 #: Fingerprints of one group that a task compares at a time, and comparisons of 64 held at once.
 MOST_TOGETHER = 20_000
 MOST_WORDS = 1 << 18
@@ -65,20 +66,11 @@ def fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     return map_texts(docs, text, "fingerprint long", start)
 
 
-def equal_blocks(different: int) -> list[int]:
-    """Bit masks, one of which any two fingerprints within the radius agree in.
-
-    More blocks give masks with more bits, and smaller groups; how many there are follows
-    from the number of fingerprints.
-    """
-    equal = 1
-    while True:
-        edges = [64 * i // (RADIUS + equal) for i in range(RADIUS + equal + 1)]
-        blocks = [sum(1 << b for b in range(a, z)) for a, z in zip(edges, edges[1:])]
-        masks = [sum(chosen) for chosen in combinations(blocks, equal)]
-        if equal == 4 or different <= GROUP << min(m.bit_count() for m in masks):
-            return masks
-        equal += 1
+def equal_blocks(equal: int = EQUAL) -> list[int]:
+    """Bit masks of ``equal`` blocks, one of which any two fingerprints within the radius agree in."""
+    edges = [64 * i // (RADIUS + equal) for i in range(RADIUS + equal + 1)]
+    blocks = [sum(1 << b for b in range(a, z)) for a, z in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(blocks, equal)]
 
 
 def _near(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,11 +145,10 @@ def _links(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values[linked]), pa.array(values[least[linked]])], ["a", "b"])
 
 
-def near_fingerprints(found: DataFrame) -> DataFrame:
+def near_fingerprints(found: DataFrame, equal: int = EQUAL) -> DataFrame:
     """Links ``a``, ``b`` that join all different fingerprints within the radius of each other."""
     different = settled(found.select("fingerprint").distinct())
-    masks = equal_blocks(different.count())
-    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
+    signed = [m - 2**64 if m >= 2**63 else m for m in equal_blocks(equal)]
     keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)])
     posted = different.select("fingerprint", F.inline(keys))
     crowded = posted.groupBy("choice", "key").count().filter(F.col("count") > MOST_TOGETHER)
