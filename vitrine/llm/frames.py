@@ -41,17 +41,31 @@ def map_texts(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[
     return source.mapInArrow(run, schema)
 
 
-def labelled_sample(labelled: DataFrame, text: str, label: str, most: int) -> DataFrame:
-    """Up to ``most`` labelled texts, chosen by hash: ``h``, ``label`` as a number, and ``text``.
+#: Longer texts are only learned from where there are too few others, so that a sample of
+#: whole texts stays small.
+LONG = 20_000
 
+
+def labelled_sample(
+    docs: DataFrame, text: str, label: str, most: int, labels: DataFrame | None = None, key: str = "doc_id"
+) -> DataFrame:
+    """Up to ``most`` whole labelled texts, chosen by hash: ``h``, ``label`` as a number, and ``text``.
+
+    ``labels`` has the label of each ``key``; without it, ``docs`` has the labels themselves.
     Copies of a text with the same label count once, so that a large group of them cannot
     fill the sample. Rows with a null label are left out; a null text counts as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = labelled.filter(F.col(label).isNotNull()).select(F.xxhash64(body).alias("h"), F.col(label).cast("double").alias("label"), body.alias("text"))
-    # Hashes are enough to choose by; only the chosen texts are dealt out.
-    chosen = rows.select("h", "label").distinct().orderBy("h", "label").limit(most)
-    return rows.join(F.broadcast(chosen), ["h", "label"], "left_semi").distinct().orderBy("h", "label").limit(most)
+    marks = [F.xxhash64(body).alias("h"), (F.length(body) > LONG).alias("long")]
+    value = F.col(label).cast("double").alias("label")
+    # Hashes are enough to choose by; no text meets the labels, and only the chosen ones are dealt out.
+    if labels is None:
+        rows = docs.select(*marks, value)
+    else:
+        rows = docs.select(key, *marks).join(labels.select(key, value), key).drop(key)
+    chosen = rows.filter("label IS NOT NULL").distinct().orderBy("long", "h", "label").limit(most).drop("long")
+    texts = docs.select(marks[0], body.alias("text"))
+    return texts.join(F.broadcast(chosen), "h").dropDuplicates(["h", "label"]).orderBy("h", "label").select("h", "label", "text")
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -49,15 +49,14 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), samples)
 
 
-def labelled_texts(spark: SparkSession, source: str, label: str) -> DataFrame:
-    """Labelled documents outside the held-out fold 0 of 5; only one row of a repeated label counts."""
-    labels = read(spark, source, "labels").filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max(label).alias(label))
-    return read(spark, source, "documents").select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
+def training_labels(spark: SparkSession, source: str, label: str) -> DataFrame:
+    """Labels outside the held-out fold 0 of 5; only one row of a repeated label counts."""
+    return read(spark, source, "labels").filter(fold("doc_id", 5) != 0).groupBy("doc_id").agg(F.max(label).alias(label))
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """A quality score for every document."""
-    network = quality.train(labelled_texts(spark, source, "quality"))
+    network = quality.train(read(spark, source, "documents"), labels=training_labels(spark, source, "quality"))
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     docs = read(spark, source, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return quality.score(docs, network).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
@@ -65,7 +64,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, source: str) -> DataFrame:
     """A toxicity score for every document, and the number of sentences that cause it."""
-    model = toxicity.train(labelled_texts(spark, source, "toxic"))
+    model = toxicity.train(read(spark, source, "documents"), labels=training_labels(spark, source, "toxic"))
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     docs = read(spark, source, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return toxicity.score(docs, model).select(

@@ -8,6 +8,8 @@ the fewest phrases, normalised by the bits that a phrase costs.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,22 +20,24 @@ from vitrine.llm.frames import map_texts
 
 #: Texts are parsed in strips of so many bytes, side by side.
 STRIP = 256
+#: Length up to which texts are preferred as samples: automata grow with their sample.
+MODERATE = 2_000
 UNKNOWN = "und"
 
 
-def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 64, characters: int = 500) -> dict[str, str]:
-    """A sample of each language: ``texts`` different labelled texts, chosen by hash, with up to ``characters`` of each.
+def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 24) -> dict[str, str]:
+    """A sample of each language: ``texts`` different whole labelled texts, chosen by hash.
 
+    Texts of more than ``MODERATE`` characters are only taken where there are too few others.
     Rows with a null text or language are left out. The languages come in order of
     how many labelled rows they have.
     """
-    rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), F.lower(F.substring(text, 1, characters)).alias("part")
-    )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = rows.select("lang", "h").distinct().withColumn("place", place).filter(F.col("place") <= texts)
-    sampled = rows.join(F.broadcast(chosen), ["lang", "h"], "left_semi").distinct()
-    parts = sampled.groupBy("lang").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    marks = [F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), (F.length(text) > MODERATE).alias("long")]
+    rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(*marks, F.lower(text).alias("body"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("long", "h"))
+    chosen = rows.select("lang", "h", "long").distinct().withColumn("place", place).filter(F.col("place") <= texts)
+    sampled = rows.join(F.broadcast(chosen.select("lang", "h")), ["lang", "h"], "left_semi").select("lang", "body").distinct()
+    parts = sampled.groupBy("lang").agg(F.sort_array(F.collect_list("body")).alias("parts"))
     counts = rows.groupBy("lang").count()
     found = parts.join(counts, "lang").orderBy(F.desc("count"), "lang").collect()
     return {r.lang: "\n".join(r.parts) for r in found}
@@ -86,16 +90,18 @@ class CrossParser:
         tables, base = [], 0
         for r in raw:
             automaton = _SuffixAutomaton(self.symbol[np.frombuffer(r, np.uint8)].astype(np.uint8).tobytes())
-            table = np.full((len(automaton.next), self.width), -1, np.int64)
-            for state, following in enumerate(automaton.next):
-                table[state, list(following)] = list(following.values())
             # Where no phrase goes on, a new one starts with the same symbol; the complement marks that.
-            again = ~(np.maximum(table[0], 0) + base)
-            table = np.where(table >= 0, table + base, again)
-            tables.append(np.where(table >= 0, table * self.width, ~(~table * self.width)))
+            again = np.full(self.width, ~(base * self.width), np.int32)
+            for symbol, state in automaton.next[0].items():
+                again[symbol] = ~((base + state) * self.width)
+            table = np.tile(again, (len(automaton.next), 1))
+            for state, following in enumerate(automaton.next):
+                for symbol, to in following.items():
+                    table[state, symbol] = (base + to) * self.width
+            tables.append(table)
             base += len(automaton.next)
-        self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
         states = [len(t) for t in tables]
+        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
         self.starts = (np.cumsum([0, *states])[:-1] * self.width).astype(np.int32)
         #: Bits to name a place in the sample.
         self.cost = np.log2(np.array([max(len(r), 2) for r in raw]))
@@ -124,6 +130,11 @@ class CrossParser:
         return out
 
 
+@lru_cache(maxsize=1)
+def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
+    return CrossParser(dict(samples))
+
+
 def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
     """``docs`` without its text, with ``lang_pred`` and ``score``.
 
@@ -132,10 +143,11 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
     there are no samples, is ``und`` with score 0. Of equal costs, the language
     with more labelled rows wins.
     """
-    parser = docs.sparkSession.sparkContext.broadcast(CrossParser(samples))
+    # The samples are much smaller than their automata, which each Python worker makes once.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(samples.items()))
 
     def start():
-        p = parser.value
+        p = _parser(shared.value)
 
         def make(texts: pa.Array) -> list[pa.Array]:
             names, scores = [], []

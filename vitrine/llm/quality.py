@@ -66,15 +66,13 @@ class ByteNetwork:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", documents: int = 3000, characters: int = 4000, rounds: int = 8) -> ByteNetwork:
+def train(labelled: DataFrame, text: str = "text", label: str = "quality", documents: int = 3000, rounds: int = 8, labels: DataFrame | None = None) -> ByteNetwork:
     """Fits the network on up to ``documents`` different labelled texts, chosen by hash.
 
-    Of each, ``characters`` from the middle are learned from. Rows with a null label are
-    left out. With no rows, or one label only, every text scores the share of label 1.
+    The labels are a column of ``labelled``, or those of ``labels`` by ``doc_id``. Rows with
+    a null label are left out. With no rows, or one label only, every text scores the share of label 1.
     """
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - characters) / 2).cast("int"))
-    sample = labelled_sample(labelled, text, label, documents)
-    rows = sample.select("label", F.substring("text", middle, F.lit(characters)).alias("text")).toArrow()
+    rows = labelled_sample(labelled, text, label, documents, labels).toArrow()
     labels = rows["label"].to_numpy()
     random = np.random.default_rng(7)
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))
@@ -109,10 +107,11 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", docum
                 back = pull[text, None] * net.output[:FILTERS] / np.bincount(text, minlength=n)[text, None]
                 back += (pooled == features[text, FILTERS:]) * pull[text, None] * net.output[FILTERS:]
                 back = (back * (raw > 0)).astype(np.float32)
-                filters = np.zeros_like(net.filters)
-                for f in range(FILTERS):
-                    for place in range(WIDTH):
-                        np.add.at(filters[place, :, f], chunks[each, where[:, f] + place], back[:, f])
+                place = np.arange(WIDTH)[:, None, None]
+                symbol = chunks[each[:, None], where + place].astype(np.int64)
+                cell = (place * (PAD + 1) + symbol) * FILTERS + np.arange(FILTERS)
+                filters = np.bincount(cell.ravel(), np.broadcast_to(back, cell.shape).ravel(), net.filters.size)
+                filters = filters.reshape(net.filters.shape).astype(np.float32)
                 filters[:, PAD] = 0
                 step += 1
                 rate = 0.01 * (1 - turn / rounds)

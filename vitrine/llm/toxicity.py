@@ -67,14 +67,14 @@ def noisy_or(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return 1 - np.exp(np.bincount(text, np.log1p(-np.minimum(scores, 1 - FLOOR)), n))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = 4000, least_documents: int = 8, rounds: int = 300) -> ToxicityModel:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = 4000, least_documents: int = 8, rounds: int = 300, labels: DataFrame | None = None) -> ToxicityModel:
     """Fits the model on up to ``documents`` different labelled texts, chosen by hash.
 
-    Rows with a null label are left out. Tasks send the hashes of each sentence's
+    The labels are a column of ``labelled``, or those of ``labels`` by ``doc_id``. Rows with a null label are left out. Tasks send the hashes of each sentence's
     words, each once. Words are learned that ``least_documents`` rows hold and that are
     clearly more frequent in toxic ones.
     """
-    sample = labelled_sample(labelled, text, label, documents)
+    sample = labelled_sample(labelled, text, label, documents, labels)
 
     def start():
         def make(texts: pa.Array) -> list[pa.Array]:
