@@ -218,6 +218,27 @@ def test_language(spark, docs):
     assert all(r.lang_pred == "und" for r in language.identify(docs, {}).collect())
 
 
+def test_phrases_are_the_longest_that_a_sample_holds():
+    """Phrase counts of made-up texts equal those of a plain search through each sample."""
+    samples = {"a": "abracadabra. la barca", "b": "banana bandana - ban", "c": "zzz"}
+    parser = language.CrossParser(samples)
+    plain = {k: "".join(c if c.isalpha() else "." for c in v) for k, v in samples.items()}
+
+    def count(text: str, sample: str) -> int:
+        phrases, begin = 1, 0
+        for end in range(1, len(text) + 1):
+            if text[begin:end] not in sample:
+                phrases, begin = phrases + 1, end - 1
+                if text[begin:end] not in sample:
+                    begin = end  # a letter that the sample lacks
+        return phrases
+
+    for text in ("abra", "banana barca", "la bandana, ban!", "zzzzzz", "dab" * 20):
+        data = np.frombuffer(text.encode(), np.uint8)
+        got = parser.phrases(data, np.array([0, len(data)]))[0].tolist()
+        assert got == [count("".join(c if c.isalpha() else "." for c in text), s) for s in plain.values()], text
+
+
 def test_language_stage_corrects_labels(spark, monkeypatch):
     samples = {"en": "the cat and the dog are in the house with them", "de": "der hund und die katze sind in dem haus mit ihnen"}
     monkeypatch.setattr(language, "training_samples", lambda docs: samples)

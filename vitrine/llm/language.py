@@ -25,7 +25,7 @@ MODERATE = 2_000
 UNKNOWN = "und"
 
 
-def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 24) -> dict[str, str]:
+def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 16) -> dict[str, str]:
     """A sample of each language: ``texts`` different whole labelled texts, chosen by hash.
 
     Texts of more than ``MODERATE`` characters are only taken where there are too few others.
@@ -43,35 +43,35 @@ def training_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     return {r.lang: "\n".join(r.parts) for r in found}
 
 
-class _SuffixAutomaton:
-    """Recognises every substring of the symbols it was given; state 0 is the start."""
-
-    def __init__(self, symbols: bytes):
-        self.next: list[dict[int, int]] = [{}]
-        length, link, last = [0], [-1], 0
-        for c in symbols:
-            new = len(self.next)
-            self.next.append({})
-            length.append(length[last] + 1)
-            link.append(0)
-            p = last
-            while p >= 0 and c not in self.next[p]:
-                self.next[p][c] = new
-                p = link[p]
-            if p >= 0:
-                q = self.next[p][c]
-                if length[q] != length[p] + 1:
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[q]))
-                    length.append(length[p] + 1)
-                    link.append(link[q])
-                    link[q] = copy
-                    while p >= 0 and self.next[p].get(c) == q:
-                        self.next[p][c] = copy
-                        p = link[p]
-                    q = copy
-                link[new] = q
-            last = new
+def _build_automaton(symbols: bytes, following: memoryview, width: int, start: int) -> int:
+    """Builds the suffix automaton of ``symbols``, which recognises each of their substrings.
+
+    State ``s`` goes on with symbol ``c`` to ``following[s * width + c]``, or nowhere if that is
+    zero. ``start`` is the first state and where a parse begins. Returns the state after the last.
+    """
+    length, link = {start: 0}, {start: -1}
+    last, free = start, start + 1
+    for c in symbols:
+        new, free = free, free + 1
+        length[new], link[new] = length[last] + 1, start
+        p = last
+        while p >= 0 and not following[p * width + c]:
+            following[p * width + c] = new
+            p = link[p]
+        if p >= 0:
+            q = following[p * width + c]
+            if length[q] != length[p] + 1:
+                copy, free = free, free + 1
+                following[copy * width : (copy + 1) * width] = following[q * width : (q + 1) * width]
+                length[copy], link[copy] = length[p] + 1, link[q]
+                link[q] = copy
+                while p >= 0 and following[p * width + c] == q:
+                    following[p * width + c] = copy
+                    p = link[p]
+                q = copy
+            link[new] = q
+        last = new
+    return free
 
 
 class CrossParser:
@@ -87,22 +87,20 @@ class CrossParser:
         self.symbol[marks] = 1
         self.symbol[letters] = np.arange(len(letters)) + 2
         self.width = len(letters) + 2
-        tables, base = [], 0
+        # All automata share one table; an automaton has at most two states for each symbol.
+        table = np.zeros((2 * sum(map(len, raw)) + len(raw), self.width), np.int32)
+        starts, free = [], 0
         for r in raw:
-            automaton = _SuffixAutomaton(self.symbol[np.frombuffer(r, np.uint8)].astype(np.uint8).tobytes())
+            start, symbols = free, self.symbol[np.frombuffer(r, np.uint8)].astype(np.uint8).tobytes()
+            free = _build_automaton(symbols, memoryview(table.reshape(-1)), self.width, start)
             # Where no phrase goes on, a new one starts with the same symbol; the complement marks that.
-            again = np.full(self.width, ~(base * self.width), np.int32)
-            for symbol, state in automaton.next[0].items():
-                again[symbol] = ~((base + state) * self.width)
-            table = np.tile(again, (len(automaton.next), 1))
-            for state, following in enumerate(automaton.next):
-                for symbol, to in following.items():
-                    table[state, symbol] = (base + to) * self.width
-            tables.append(table)
-            base += len(automaton.next)
-        states = [len(t) for t in tables]
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-        self.starts = (np.cumsum([0, *states])[:-1] * self.width).astype(np.int32)
+            again = ~(np.maximum(table[start], start) * self.width)
+            own = table[start:free]
+            own *= self.width
+            np.copyto(own, again, where=own == 0)
+            starts.append(start)
+        self.table = table[:free].reshape(-1)
+        self.starts = (np.array(starts, np.int64) * self.width).astype(np.int32)
         #: Bits to name a place in the sample.
         self.cost = np.log2(np.array([max(len(r), 2) for r in raw]))
 
