@@ -87,6 +87,8 @@ CASES = {
     "purchase_cohorts": (sales.purchase_cohorts, sales.PURCHASE_COHORTS_SQL),
     "fulfilment_times": (sales.fulfilment_times, sales.FULFILMENT_TIMES_SQL),
     "customer_history": (sales.customer_history, sales.CUSTOMER_HISTORY_SQL),
+    "customer_segments": (sales.customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
+    "prepare_active_answers": (cycle.prepare_active_answers, cycle.PREPARE_ACTIVE_ANSWERS_SQL),
     "publish_customers_by_state": (
         cycle.publish_customers_by_state, cycle.PUBLISH_CUSTOMERS_BY_STATE_SQL),
     "publish_active_customers": (
@@ -123,7 +125,7 @@ def _compare(spark, folder, name):
 WRITING = {
     "ingest_customers", "ingest_orders", "ingest_order_items", "publish_customers_by_state",
     "publish_active_customers", "publish_active_persons", "snapshot_counts", "publish_metrics", "daily_cycle",
-    "append_and_sync_partitions", "upsert_customers", "upsert_orders",
+    "append_and_sync_partitions", "upsert_customers", "upsert_orders", "prepare_active_answers",
 }
 
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.jobs.base import (
     CURRENT_CUSTOMERS_SQL,
     CURRENT_ORDER_ITEMS_SQL,
     CURRENT_ORDERS_SQL,
+    active_sql,
     current_customers,
     current_order_items,
     current_orders,
 )
-from vitrine.plans import sales
+from vitrine.plans import sales, scoring
 from vitrine.sources.landing import Sources
+from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.workspace import new_run_dir
 
 
 def average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,6 +45,30 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.customer_history(Sources(spark, source_dir).customer_landing())
 
 
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every active customer scored on recency, frequency and spending."""
+    return scoring.customer_segments(
+        current_customers(spark, source_dir),
+        current_orders(spark, source_dir),
+        current_order_items(spark, source_dir),
+    )
+
+
+def repurchase_scores(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: _dt.datetime = _dt.datetime(2025, 10, 2),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """How likely each earlier buyer is to purchase within 90 days of the cutoff."""
+    return scoring.repurchase_scores(
+        current_customers(spark, source_dir),
+        current_orders(spark, source_dir),
+        Warehouse(warehouse or new_run_dir(spark, "warehouse")),
+        cutoff,
+    )
+
+
 _WITH_ORDERS = "WITH " + CURRENT_CUSTOMERS_SQL + "," + CURRENT_ORDERS_SQL
 
 AVERAGE_TICKET_SQL = (
@@ -114,3 +143,30 @@ versions AS (
 SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
        landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, lead(landed_at) OVER w IS NULL AS is_current
 FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at)"""
+
+CUSTOMER_SEGMENTS_SQL = (
+    _WITH_ORDERS
+    + ","
+    + CURRENT_ORDER_ITEMS_SQL
+    + ","
+    + active_sql()
+    + """,
+bought AS (
+    SELECT customer_id, count(order_purchase_timestamp) AS orders FROM current_orders GROUP BY 1
+),
+paid AS (
+    SELECT customer_id, sum(price) AS spent
+    FROM current_orders JOIN current_order_items USING (order_id)
+    WHERE coalesce(lower(trim(order_status)), '') NOT IN ('canceled', 'unavailable') GROUP BY 1
+),
+measured AS (
+    SELECT customer_id, customer_state, dias_desde_ultima_compra, CAST(orders AS BIGINT) AS orders,
+           CAST(coalesce(spent, 0) AS DECIMAL(22,2)) AS spent
+    FROM active JOIN bought USING (customer_id) LEFT JOIN paid USING (customer_id)
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY dias_desde_ultima_compra DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS value_score
+FROM measured"""
+)

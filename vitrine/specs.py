@@ -310,6 +310,17 @@ BACKFILL_LOG = TableSpec(
     ),
 )
 
+# How well repurchases were foreseen one horizon before the cutoff.
+REPURCHASE_QUALITY = TableSpec(
+    name="repurchase_quality",
+    database="quality",
+    schema=T.StructType(
+        [T.StructField("cutoff", T.TimestampNTZType()), T.StructField("horizon_days", T.IntegerType())]
+        + [T.StructField("customers", T.LongType())]
+        + [T.StructField(c, T.DoubleType()) for c in ("mean_score", "share_who_bought", "ranking")]
+    ),
+)
+
 PRODUCT_REGISTRY = TableSpec(
     name="product_registry",
     database="governance",
