@@ -12,7 +12,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import norm, rows_of
-from vitrine.jobs import access, cycle, history, products, quality, reports, sales, serving
+from vitrine.jobs import access, cycle, history, products, quality, reports, sales, serving, upkeep
 
 CASES = {
     "last_purchase": (products.last_purchase, products.LAST_PURCHASE_SQL),
@@ -88,6 +88,10 @@ CASES = {
     "fulfilment_times": (sales.fulfilment_times, sales.FULFILMENT_TIMES_SQL),
     "customer_history": (sales.customer_history, sales.CUSTOMER_HISTORY_SQL),
     "customer_segments": (sales.customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
+    "sales_facts": (sales.sales_facts, sales.SALES_FACTS_SQL),
+    "standard_addresses": (upkeep.standard_addresses, upkeep.STANDARD_ADDRESSES_SQL),
+    "replay_quarantined_orders": (
+        upkeep.replay_quarantined_orders, upkeep.REPLAY_QUARANTINED_ORDERS_SQL),
     "prepare_active_answers": (cycle.prepare_active_answers, cycle.PREPARE_ACTIVE_ANSWERS_SQL),
     "publish_customers_by_state": (
         cycle.publish_customers_by_state, cycle.PUBLISH_CUSTOMERS_BY_STATE_SQL),
@@ -126,6 +130,7 @@ WRITING = {
     "ingest_customers", "ingest_orders", "ingest_order_items", "publish_customers_by_state",
     "publish_active_customers", "publish_active_persons", "snapshot_counts", "publish_metrics", "daily_cycle",
     "append_and_sync_partitions", "upsert_customers", "upsert_orders", "prepare_active_answers",
+    "sales_facts", "replay_quarantined_orders",
 }
 
 

@@ -34,6 +34,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"\A{_WS}+|{_WS}+\z", "")
 
 
+def single_spaces(c: Column | str) -> Column:
+    """Strip the text and make every inner run of white space one space."""
+    return F.regexp_replace(strip_ws(c), f"{_WS}+", " ")
+
+
 def clean_code(text: str) -> str | None:
     """Python form of ``clean_state`` for a single parameter value."""
     code = text.strip(WHITE_SPACE).upper()

@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.states import strip_ws
+
 # Exactly yyyy-MM-dd HH:mm:ss, zero-padded, no zone; seconds and minutes below 60.
 _LANDING_TIME_RE = r"\A\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\z"
 
@@ -44,6 +46,34 @@ def is_landing_time(c: Column | str) -> Column:
     return c.isNull() | parse_landing_time(c).isNotNull()
 
 
+# Layouts that repairs also read: single digits, the day first, and ISO 8601 in UTC.
+_CLOCK = r"\d{1,2}:[0-5]?\d:[0-5]?\d"
+_YEAR_FIRST_RE = rf"\A(\d{{4}}-\d{{1,2}}-\d{{1,2}} {_CLOCK}|\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:[0-5]\d:[0-5]\dZ)\z"
+_DAY_FIRST_RE = rf"\A\d{{1,2}}/\d{{1,2}}/\d{{4}} {_CLOCK}\z"
+
+
+def means_no_time(c: Column | str) -> Column:
+    """True for a null, an empty text or ``n/a`` in any case, white space around it aside."""
+    return F.coalesce(F.lower(strip_ws(c)).isin("", "n/a"), F.lit(True))
+
+
+def read_any_time(c: Column | str) -> Column:
+    """Zone-less timestamp of a time text in any known notation, or null when it names no real second.
+
+    Read are ``yyyy-M-d H:m:s``, ``d/M/yyyy H:m:s`` (day first) and
+    ``yyyy-MM-ddTHH:mm:ssZ``; white space around the text doesn't matter.
+    """
+    text = strip_ws(c)
+    numbers = F.split(text, "[^0-9]+")
+
+    def named(*places: int) -> Column:
+        return F.try_make_timestamp_ntz(*[F.get(numbers, F.lit(i)).try_cast("int") for i in places])
+
+    return F.when(text.rlike(_YEAR_FIRST_RE), named(0, 1, 2, 3, 4, 5)).when(
+        text.rlike(_DAY_FIRST_RE), named(2, 1, 0, 3, 4, 5)
+    )
+
+
 def day_of(c: Column | str) -> Column:
     """Calendar date of a timestamp, ignoring the time of day."""
     return F.to_date(_col(c))

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine import specs
 from vitrine.jobs.base import (
     CURRENT_CUSTOMERS_SQL,
     CURRENT_ORDER_ITEMS_SQL,
@@ -17,6 +18,7 @@ from vitrine.jobs.base import (
 )
 from vitrine.plans import sales, scoring
 from vitrine.sources.landing import Sources
+from vitrine.sources.tables import replace_table
 from vitrine.sources.warehouse import Warehouse
 from vitrine.sources.workspace import new_run_dir
 
@@ -45,6 +47,18 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.customer_history(Sources(spark, source_dir).customer_landing())
 
 
+def sales_facts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write every item sold, with its order and the buyer's address at the time; return the table.
+
+    The previous table stays when the job fails or finds nothing sold.
+    """
+    wh = Warehouse(warehouse or new_run_dir(spark, "warehouse"))
+    facts = sales.sales_facts(
+        current_order_items(spark, source_dir), current_orders(spark, source_dir), customer_history(spark, source_dir)
+    )
+    return replace_table(facts, specs.SALES_FACTS, wh.path(specs.SALES_FACTS))
+
+
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every active customer scored on recency, frequency and spending."""
     return scoring.customer_segments(
@@ -144,6 +158,25 @@ SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
        landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, lead(landed_at) OVER w IS NULL AS is_current
 FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at)"""
 
+SALES_FACTS_SQL = (
+    "WITH "
+    + CURRENT_ORDERS_SQL
+    + ","
+    + CURRENT_ORDER_ITEMS_SQL
+    + f""",
+history AS ({CUSTOMER_HISTORY_SQL}),
+firsts AS (SELECT customer_id, min(valid_from) AS first_from FROM history GROUP BY customer_id)
+SELECT i.*, o.customer_id, o.order_status, o.order_purchase_timestamp,
+       h.customer_unique_id, h.customer_city, h.customer_state
+FROM current_order_items i JOIN current_orders o USING (order_id)
+LEFT JOIN firsts f ON f.customer_id = o.customer_id
+LEFT JOIN history h ON h.customer_id = o.customer_id AND CASE
+    WHEN o.order_purchase_timestamp IS NULL THEN h.is_current
+    WHEN o.order_purchase_timestamp < f.first_from THEN h.valid_from = f.first_from
+    ELSE h.valid_from <= o.order_purchase_timestamp
+         AND (h.valid_to IS NULL OR o.order_purchase_timestamp < h.valid_to) END"""
+)
+
 CUSTOMER_SEGMENTS_SQL = (
     _WITH_ORDERS
     + ","

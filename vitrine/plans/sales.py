@@ -4,6 +4,7 @@
 - ``purchase_cohorts``: persons who return in the months after their first purchase.
 - ``fulfilment_times``: hours that orders take at each stage up to delivery.
 - ``customer_history``: the successive addresses of every customer.
+- ``sales_facts``: every item sold, with its order and the buyer's address at the time.
 """
 
 from __future__ import annotations
@@ -125,3 +126,27 @@ def customer_history(landing: DataFrame) -> DataFrame:
     return versions.select(
         *specs.CUSTOMER_COLUMNS, F.col("landed_at").alias("valid_from"), valid_to.alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def sales_facts(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per item of a current order, with the buyer as known when the order was placed.
+
+    ``history`` holds the versions that ``customer_history`` gives. A purchase before the
+    buyer's first version takes the first, an order without a purchase time the last, and
+    an unknown buyer gives nulls. A buyer's versions meet its orders as one row, so the
+    orders of a hot buyer can be split over tasks and none is repeated for each version.
+    """
+    buyer = ["customer_unique_id", "customer_city", "customer_state"]
+    # The id is taken from the rows: Spark then deals both sides out for the join, which lets it split them.
+    versions = history.groupBy("customer_id").agg(
+        F.max("customer_id").alias("id"), F.sort_array(F.collect_list(F.struct("valid_from", *buyer))).alias("versions")
+    ).select(F.col("id").alias("customer_id"), "versions")
+    purchased = F.col("order_purchase_timestamp")
+    begun = F.size(F.filter("versions", lambda v: v.valid_from <= purchased))
+    place = F.when(purchased.isNull(), F.size("versions")).otherwise(F.greatest(begun, F.lit(1)))
+    placed = orders.join(versions, "customer_id", "left").select(
+        "order_id", "customer_id", "order_status", purchased, F.get("versions", place - 1).alias("version")
+    )
+    return items.join(placed, "order_id").select(
+        *specs.ORDER_ITEM_COLUMNS, "customer_id", "order_status", purchased, *[F.col("version")[c].alias(c) for c in buyer]
+    )

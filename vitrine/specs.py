@@ -176,6 +176,27 @@ ORDER_ITEMS = TableSpec(
     rebalance=False,
 )
 
+# Times that a replay of the order quarantine made readable, beside what had landed.
+ORDER_REPAIRS = TableSpec(
+    name="order_repairs",
+    database="quality",
+    schema=T.StructType(
+        [_s("order_id", False), _s("source_file"), T.StructField("landed_at", T.TimestampNTZType())]
+        + [_s("column_name", False), _s("landed_text"), T.StructField("repaired", T.TimestampNTZType())]
+    ),
+)
+
+SALES_FACTS = TableSpec(
+    name="sales_facts",
+    database="pedidos_domain",
+    schema=T.StructType(
+        ORDER_ITEMS.schema.fields
+        + [_s("customer_id", False), _s("order_status"), T.StructField("order_purchase_timestamp", T.TimestampNTZType())]
+        + [_s(c) for c in ("customer_unique_id", "customer_city", "customer_state")]
+    ),
+    key=ORDER_ITEMS.key,
+)
+
 CLIENTES_POR_ESTADO = TableSpec(
     name="clientes_por_estado_v1",
     database="clientes_domain",
