@@ -142,6 +142,28 @@ def test_near_copies(docs, texts):
     assert got[2].component_id == 0
 
 
+def test_pages_of_one_template(spark):
+    """Made-up pages that share about 60 to 85 % of their shingles are grouped as by comparing all sets."""
+    r = random.Random(7)
+    frame = invented(8, 300).split()
+    pages = []
+    for i in range(90):
+        own = invented(100 + i, r.choice([20, 40, 60, 90])).split()
+        start = r.randrange(200)
+        pages.append(frame[:start] + own + frame[start + len(own) :])
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in pages]
+    lowest = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(lowest[i], lowest[j]), min(lowest[i], lowest[j])
+                lowest = [new if x == old else x for x in lowest]
+    assert 10 < len(set(lowest)) < 90
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(pages)], "doc_id long, text string")
+    got = by_id(near.near_duplicates(docs))
+    assert [got[i].component_id for i in range(len(sets))] == lowest
+
+
 def check_repeats_removed(docs, texts):
     raw = [(t or "").encode() for t in texts]
     found = collections.Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
