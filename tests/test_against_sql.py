@@ -90,6 +90,8 @@ CASES = {
     "customer_segments": (sales.customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
     "sales_facts": (sales.sales_facts, sales.SALES_FACTS_SQL),
     "standard_addresses": (upkeep.standard_addresses, upkeep.STANDARD_ADDRESSES_SQL),
+    "erase_inactive_persons": (
+        upkeep.erase_inactive_persons, upkeep.ERASE_INACTIVE_PERSONS_SQL),
     "replay_quarantined_orders": (
         upkeep.replay_quarantined_orders, upkeep.REPLAY_QUARANTINED_ORDERS_SQL),
     "prepare_active_answers": (cycle.prepare_active_answers, cycle.PREPARE_ACTIVE_ANSWERS_SQL),
@@ -130,7 +132,7 @@ WRITING = {
     "ingest_customers", "ingest_orders", "ingest_order_items", "publish_customers_by_state",
     "publish_active_customers", "publish_active_persons", "snapshot_counts", "publish_metrics", "daily_cycle",
     "append_and_sync_partitions", "upsert_customers", "upsert_orders", "prepare_active_answers",
-    "sales_facts", "replay_quarantined_orders",
+    "sales_facts", "replay_quarantined_orders", "erase_inactive_persons",
 }
 
 

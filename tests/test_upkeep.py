@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from tests.helpers import landing_customers, landing_orders
 from vitrine import specs
-from vitrine.plans import addresses, ingest, replay, sales, upsert
-from vitrine.sources.tables import read_table
+from vitrine.plans import addresses, cycle, erasure, ingest, replay, sales, upsert
+from vitrine.sources.tables import current_folders, last_commit, read_folder, read_registered, read_table, stage
 from vitrine.sources.warehouse import Warehouse
 from vitrine.sources.workspace import new_run_dir
 
@@ -108,3 +108,50 @@ def test_facts_hold_the_address_at_the_time_of_purchase(spark):
         for k, city in {"early": "a", "first": "a", "second": "b", "timeless": "b", "stranger": None}.items()
         for n in (1, 2)
     )
+
+
+def test_inactive_persons_leave_no_trace(spark):
+    """Made-up customers: ana has been silent for three years, bo and cy came back in one way each."""
+    warehouse = Warehouse(new_run_dir(spark, "erasure"))
+    old, new = dt.datetime(2022, 12, 1), dt.datetime(2024, 1, 1)
+    customers = landing_customers(
+        spark,
+        [
+            ("a1", "ana", None, "x", "SP", "f.csv", old),
+            ("a2", "ana", None, "x", "RJ", "f.csv", old),
+            ("a2", None, None, "x", "RJ", "f.csv", old),
+            ("b1", "bo", None, "x", "SP", "f.csv", old),
+            ("b2", "bo", None, "x", None, "f.csv", old),
+            ("b2", "bo", None, "x", "SP", "f.csv", new),
+            ("c1", "cy", None, "x", "SP", "f.csv", old),
+        ],
+    )
+    orders = landing_orders(
+        spark,
+        [
+            ("o1", "a1", "delivered", "2023-12-31 23:59:59"),
+            ("o2", "c1", "canceled", "2024-01-01 00:00:00"),
+            ("o3", "a2", "delivered", "soon"),
+        ],
+    )
+    copies = [
+        stage(rows, spec, warehouse.path(spec)).commit(spark)
+        for rows, spec in ((customers, specs.CUSTOMER_LANDING), (orders, specs.ORDER_LANDING))
+    ]
+    cycle.publish_from_landing(*copies, warehouse, dt.date(2025, 12, 31), 3000)
+
+    for changed in ({"customer_landing": 3, "customer": 2, "orders": 1}, {"customer_landing": 0, "customer": 0, "orders": 0}):
+        kept = erasure.erase_inactive_persons(spark, warehouse, dt.date(2025, 12, 31))
+        assert {r.customer_id for r in kept.collect()} == {"b1", "b2", "c1"}
+        for spec, path in erasure.personal_tables(warehouse):
+            if last_commit(spark, path):
+                assert read_table(spark, spec, path).where("customer_id IN ('a1', 'a2')").isEmpty(), spec.name
+        report = read_folder(spark, specs.ERASURES, current_folders(spark, warehouse.path(specs.ERASURES))[-1])
+        counts = {r.table_name: r.changed_rows for r in report.collect()}
+        assert changed.items() <= counts.items()
+
+    assert read_registered(spark, specs.CUSTOMER).count() == 3
+    stored = read_table(spark, specs.ORDERS, warehouse.path(specs.ORDERS))
+    assert {r.order_id: r.customer_id for r in stored.collect()} == {"o1": "erased-o1", "o2": "c1"}
+    again = ingest.current_customers(read_table(spark, specs.CUSTOMER_LANDING, warehouse.path(specs.CUSTOMER_LANDING)))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, kept.collect()))

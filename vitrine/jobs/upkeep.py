@@ -1,14 +1,17 @@
-"""Jobs that mend stored data: standard addresses and orders rescued from the quarantine."""
+"""Jobs that look after stored data: standard addresses, orders rescued from the quarantine, erasure."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import specs
-from vitrine.jobs.base import CURRENT_CUSTOMERS_SQL, STATE_CODES_SQL, TIME_COLUMNS, current_customers
+from vitrine.jobs.base import CURRENT_CUSTOMERS_SQL, CURRENT_ORDERS_SQL, STATE_CODES_SQL, TIME_COLUMNS, current_customers
 from vitrine.jobs.cycle import open_warehouse
-from vitrine.plans import addresses, ingest, replay, upsert
+from vitrine.plans import addresses, cycle, erasure, ingest, replay, upsert
 from vitrine.sources.landing import Sources
+from vitrine.sources.tables import stage
 
 
 def standard_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,6 +39,29 @@ def replay_quarantined_orders(spark: SparkSession, source_dir: str, warehouse: s
     return replay.replay_quarantined_orders(spark, wh)
 
 
+def erase_inactive_persons(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    as_of: _dt.date = specs.DEFAULT_AS_OF,
+    keep_days: int = 730,
+) -> DataFrame:
+    """Ingest and publish from a copy of the landings, then erase persons inactive for two years everywhere.
+
+    The landings themselves are left alone. Returns the customer table of those who stay.
+    """
+    wh = open_warehouse(spark, warehouse)
+    source = Sources(spark, source_dir)
+    copies = [
+        stage(rows, spec, wh.path(spec)).commit(spark)
+        for rows, spec in (
+            (source.customer_landing(), specs.CUSTOMER_LANDING), (source.order_landing(), specs.ORDER_LANDING)
+        )
+    ]
+    cycle.publish_from_landing(*copies, wh, as_of, specs.DEFAULT_WINDOW_DAYS)
+    return erasure.erase_inactive_persons(spark, wh, as_of, keep_days)
+
+
 # Reference SQL (DuckDB) stating what each job above returns.
 
 _WS = r"[\t\n\v\f\r\x{85}\p{Z}]"
@@ -102,3 +128,21 @@ QUALIFY row_number() OVER (
     PARTITION BY order_id
     ORDER BY landed_at DESC NULLS LAST, customer_id NULLS LAST, order_status NULLS LAST,
              {", ".join(f"{c} NULLS LAST" for c in TIME_COLUMNS)}, source_file NULLS LAST) = 1"""
+
+
+ERASE_INACTIVE_PERSONS_SQL = (
+    "WITH "
+    + CURRENT_CUSTOMERS_SQL
+    + ","
+    + CURRENT_ORDERS_SQL
+    + """,
+activity AS (
+    SELECT customer_id, landed_at AS seen_at FROM customer_landing
+    UNION ALL SELECT customer_id, order_purchase_timestamp FROM current_orders
+),
+persons AS (
+    SELECT customer_unique_id FROM current_customers JOIN activity USING (customer_id)
+    GROUP BY customer_unique_id HAVING date_diff('day', CAST(max(seen_at) AS DATE), DATE '2025-12-31') <= 730
+)
+SELECT * FROM current_customers WHERE customer_unique_id IN (SELECT customer_unique_id FROM persons)"""
+)

@@ -186,6 +186,16 @@ ORDER_REPAIRS = TableSpec(
     ),
 )
 
+# Rows that each erasure of inactive persons changed, per table.
+ERASURES = TableSpec(
+    name="erasures",
+    database="quality",
+    schema=T.StructType(
+        [T.StructField("data_referencia", T.DateType()), T.StructField("keep_days", T.IntegerType())]
+        + [_s("table_name"), T.StructField("changed_rows", T.LongType())]
+    ),
+)
+
 SALES_FACTS = TableSpec(
     name="sales_facts",
     database="pedidos_domain",
