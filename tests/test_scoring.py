@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from vitrine import specs
 from vitrine.plans import scoring
@@ -58,6 +59,13 @@ def test_repurchase_scores(spark):
     assert dict(map(tuple, again.collect())) == pytest.approx(before)
 
 
+def test_scores_after_an_observed_job(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    orders = [(f"c{i}", dt.datetime(2023, 9, 1) + dt.timedelta(days=97 * k + i)) for i in range(20) for k in range(3)]
+    scores, _ = _scores(spark, orders)
+    assert len(scores) == 20 and all(0 <= s <= 1 for s in scores.values())
+
+
 def test_too_little_history_gives_even_chances(spark):
     scores, _ = _scores(spark, [("c1", dt.datetime(2024, 6, 20))])
     assert scores == {"c1": 0.5}

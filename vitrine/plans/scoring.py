@@ -126,16 +126,22 @@ def _with_outcome(purchases: DataFrame, at: _dt.datetime, horizon: _dt.timedelta
     return found.fillna(0.0, ["label"])
 
 
-def train_repurchase(purchases: DataFrame, at: _dt.datetime, horizon: _dt.timedelta) -> PipelineModel | None:
+def train_repurchase(
+    purchases: DataFrame, at: _dt.datetime, horizon: _dt.timedelta, folder: str | None = None
+) -> PipelineModel | None:
     """A logistic model of who buys again within the horizon, from outcomes known at ``at``.
 
+    It is stored in ``folder`` (by default one of this run) and read back, because a freshly
+    fitted model holds on to its session, which can't be sent to tasks once any job was observed.
     None if nobody had purchased one horizon earlier.
     """
     past = _with_outcome(purchases.where(F.col("purchased") < F.lit(at).cast("timestamp_ntz")), at - horizon, horizon)
     if past.isEmpty():
         return None
     steps = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-4)]
-    return Pipeline(stages=steps).fit(past)
+    folder = folder or new_run_dir(purchases.sparkSession, "model")
+    Pipeline(stages=steps).fit(past).save(folder)
+    return PipelineModel.load(folder)
 
 
 def score_repurchase(model: PipelineModel | None, features: DataFrame) -> DataFrame:
@@ -172,8 +178,7 @@ def repurchase_scores(
     quality = spark.createDataFrame([(cutoff, horizon.days, *totals, ranking)], specs.REPURCHASE_QUALITY.schema)
     replace_table(quality, specs.REPURCHASE_QUALITY, warehouse.path(specs.REPURCHASE_QUALITY))
 
-    model = train_repurchase(purchases, cutoff, horizon)
-    if model is not None:
-        made = _dt.datetime.now(_dt.timezone.utc)
-        model.save(f"{warehouse.root}/models/repurchase/{cutoff:%Y-%m-%d}-made-{made:%Y%m%dT%H%M%S%f}")
+    made = _dt.datetime.now(_dt.timezone.utc)
+    folder = f"{warehouse.root}/models/repurchase/{cutoff:%Y-%m-%d}-made-{made:%Y%m%dT%H%M%S%f}"
+    model = train_repurchase(purchases, cutoff, horizon, folder)
     return score_repurchase(model, purchase_features(purchases, cutoff)).select("customer_id", "score")
