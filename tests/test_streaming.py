@@ -114,6 +114,23 @@ def test_incremental_active_matches_batch(spark):
         2024, 5, 1, 10)
 
 
+def test_order_that_leaves_the_window_no_longer_counts(spark):
+    wh = Warehouse(new_run_dir(spark, "test-stream"))
+    folder = new_run_dir(spark, "test-landing")
+    customers = ingest.current_customers(landing_customers(spark, C1))
+    for day, purchase in ((1, "2024-06-01 10:00:00"), (2, "2023-01-01 10:00:00")):
+        landed = ("a.csv", dt.datetime(2024, 7, day))
+        rows = [("o1", "c1", "created", purchase, None, None, None, None, *landed),
+                ("o2", "c2", "created", "2022-01-01 10:00:00", None, None, None, None, *landed)]
+        _drop(landing_orders(spark, rows), folder)
+        stream = read_stream(spark, folder, specs.ORDER_LANDING.schema, 1)
+        got = maintain_active(stream, customers, wh, dt.date(2024, 6, 30), 90)
+        assert [r.customer_id for r in got.collect()] == (["c1"] if day == 1 else [])
+    # The old order of c2 never came near the window, so it is not read again.
+    entries = spark.read.parquet(f"{wh.root}/_current/orders")
+    assert [r.order_id for r in entries.collect()] == ["o1", "o1"]
+
+
 def _requests(spark, rows):
     return spark.createDataFrame(rows, specs.ACCESS_REQUESTS.schema)
 

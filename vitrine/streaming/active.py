@@ -1,94 +1,26 @@
 """The active-customer product kept current as orders land.
 
-Two small pieces of state replace a recomputation over all history:
-
-1. per order_id, its current version (streaming state, keyed by order). When
-   a newly landed version wins under the ingest order, the job retracts the
-   old (buyer, purchase time) and adds the new one. Only purchases on or
-   after the window start are emitted, because only they can make a buyer
-   active, and when a buyer is active its latest purchase is among them.
-2. per (buyer, purchase time), the sum of those +1/-1 deltas. A buyer's last
-   purchase is the latest time with a positive sum.
-
-The product is then a join of those last purchases with the customer table.
+The current version of every order, with its buyer and purchase time, is kept in
+checkpointed state, so late and repeated landings count as in the ingest. Only
+orders that some landed version placed within the window are passed on: they alone
+can make a buyer active, and when a buyer is active its latest purchase is among
+them. The product is then a join of those few orders with the customer table, and
+no history is read again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine import specs
-from vitrine.functions.times import days_between, parse_landing_time
-from vitrine.plans.ingest import order_is_bad
+from vitrine.functions.times import midnight, parse_landing_time
+from vitrine.plans.ingest import ORDER_ORDER, order_is_bad
+from vitrine.plans.products import active_customers
 from vitrine.sources.warehouse import Warehouse
-from vitrine.streaming.runner import run_to_end, start
-
-_EPOCH = _dt.datetime(1970, 1, 1)
-_TIE_COLUMNS = [c for c in specs.ORDER_COLUMNS if c != "order_id"] + ["source_file"]
-STATE_SCHEMA = (
-    "landed_us long, "
-    + ", ".join(f"{c} string" for c in _TIE_COLUMNS)
-    + ", purchase_us long"
-)
-DELTA_SCHEMA = "customer_id string, purchase_us long, delta long"
-
-
-def _rank(landed_us, values) -> tuple:
-    head = (landed_us is None, -(landed_us or 0))
-    return head + tuple((v is None, v or "") for v in values)
-
-
-def _clean(v):
-    # Arrow hands missing strings to pandas as None, occasionally as NaN.
-    return None if v is None or v != v else v
-
-
-def _versions(pdf: pd.DataFrame):
-    """Yield (rank, landed, values, purchase) for each row, reading columns once."""
-    landed_col = pdf["landed_us"].tolist()
-    value_cols = [pdf[c].tolist() for c in _TIE_COLUMNS]
-    purchase_col = pdf["purchase_us"].tolist()
-    for i, landed in enumerate(landed_col):
-        landed = None if landed is None or landed != landed else int(landed)
-        values = [_clean(col[i]) for col in value_cols]
-        purchase = purchase_col[i]
-        purchase = None if purchase is None or purchase != purchase else int(purchase)
-        yield _rank(landed, values), landed, values, purchase
-
-
-def order_versions(cutoff_us: int):
-    """State function: per order, emit purchase deltas when its current version changes."""
-    buyer_at = _TIE_COLUMNS.index("customer_id")
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        stored = None
-        if state.exists:
-            landed, *rest = state.get
-            values, purchase = list(rest[:-1]), rest[-1]
-            stored = (_rank(landed, values), landed, values, purchase)
-        best = stored
-        for pdf in batches:
-            for cand in _versions(pdf):
-                if best is None or cand[0] < best[0]:
-                    best = cand
-        if best is stored:
-            return
-        state.update((best[1], *best[2], best[3]))
-        buyers, times, deltas = [], [], []
-        if stored is not None and stored[3] is not None and stored[3] >= cutoff_us:
-            buyers.append(stored[2][buyer_at]), times.append(stored[3]), deltas.append(-1)
-        if best[3] is not None and best[3] >= cutoff_us:
-            buyers.append(best[2][buyer_at]), times.append(best[3]), deltas.append(1)
-        if buyers:
-            yield pd.DataFrame({"customer_id": buyers, "purchase_us": times, "delta": deltas})
-
-    return update
+from vitrine.streaming.versions import keep_versions
 
 
 def maintain_active(
@@ -99,52 +31,17 @@ def maintain_active(
     days: int = specs.DEFAULT_WINDOW_DAYS,
 ) -> DataFrame:
     """Drain an order landing stream and return the active-customer product."""
-    start_day = as_of - _dt.timedelta(days=days)
-    cutoff_us = int((_dt.datetime(start_day.year, start_day.month, start_day.day) - _EPOCH)
-                    / _dt.timedelta(microseconds=1))
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    good = order_landing.where(~order_is_bad()).select(
+    # Good times have one layout, so they sort alike as text and as times; times take less state.
+    times = {c: parse_landing_time(c) for c in specs.ORDER_TIME_COLUMNS}
+    good = order_landing.where(~order_is_bad()).withColumns(times)
+    start_of_window = F.lit(midnight(as_of - _dt.timedelta(days=days))).cast("timestamp_ntz")
+    orders = keep_versions(
+        good,
         "order_id",
-        F.timestamp_diff("MICROSECOND", epoch, "landed_at").alias("landed_us"),
-        *_TIE_COLUMNS,
-        F.timestamp_diff(
-            "MICROSECOND", epoch, parse_landing_time("order_purchase_timestamp")
-        ).alias("purchase_us"),
-    )
-    deltas = good.groupBy("order_id").applyInPandasWithState(
-        order_versions(cutoff_us), DELTA_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    out = f"{warehouse.root}/_deltas/purchases"
-    run_to_end(
-        [
-            start(
-                deltas.writeStream.format("parquet").option("path", out),
-                warehouse.checkpoint("order_versions"),
-            )
-        ]
-    )
-    spark = order_landing.sparkSession
-    held = (
-        spark.read.schema(DELTA_SCHEMA).parquet(out)
-        .groupBy("customer_id", "purchase_us")
-        .agg(F.sum("delta").alias("n"))
-        .where(F.col("n") > 0)
-        .groupBy("customer_id")
-        .agg(F.max("purchase_us").alias("purchase_us"))
-        .select("customer_id", F.timestamp_add("MICROSECOND", "purchase_us", epoch).alias("ultima_compra"))
-    )
-    return (
-        customers.select("customer_id", "customer_unique_id", "customer_state")
-        .join(held, "customer_id")
-        .select(
-            "customer_id",
-            "customer_unique_id",
-            "customer_state",
-            "ultima_compra",
-            days_between(as_of, "ultima_compra").alias("dias_desde_ultima_compra"),
-            F.lit(True).alias("ativo"),
-            F.lit(as_of).alias("data_referencia"),
-        )
-        .where(F.col("dias_desde_ultima_compra") <= days)
+        ORDER_ORDER,
+        ["customer_id", "order_purchase_timestamp"],
+        f"{warehouse.root}/_current/orders",
+        warehouse.checkpoint("current_orders"),
+        ever=F.col("order_purchase_timestamp") >= start_of_window,
     )
+    return active_customers(customers, orders, as_of, days)
