@@ -79,6 +79,18 @@ def test_stream_state_counts_move_customers(spark):
     assert _sorted(got) == _sorted(products.customers_by_state(everything))
 
 
+def test_only_changed_customers_are_passed_on(spark):
+    wh = Warehouse(new_run_dir(spark, "test-stream"))
+    folder = new_run_dir(spark, "test-landing")
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for rows in (C1, C2, C3):
+        _drop(landing_customers(spark, rows), folder)
+        count_states(read_stream(spark, folder, specs.CUSTOMER_LANDING.schema, 1), wh)
+    entries = spark.read.parquet(f"{wh.root}/_current/customers")
+    assert _sorted(entries) == [("c1", "RJ", 1), ("c1", "SP", 0), ("c2", "RJ", 0), ("c4", "SP", 1)]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
+
+
 O1 = [
     ("o1", "c1", "created", "2024-06-01 10:00:00", None, None, None, "2024-06-09 00:00:00",
      "a.csv", dt.datetime(2024, 6, 1)),

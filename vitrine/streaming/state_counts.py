@@ -1,110 +1,34 @@
 """Customer counts per state, maintained as customer rows land.
 
-Each customer's current row lives in streaming state (keyed by customer_id).
-When a newly landed row beats the stored one under the ingest order and
-changes the customer's state, the job emits -1 for the old state and +1 for
-the new one; a repeat or an older row emits nothing. The counts are the sums
-of those deltas, so a customer who moves is counted once, in the new state.
+Each customer's current row lives in streaming state (keyed by customer_id). A
+newly landed row that beats it under the ingest order takes its place, so a
+customer who moves is counted once, in the new state; a repeat or an older row
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine import specs
+from vitrine.plans.ingest import CUSTOMER_ORDER, good_customer_rows
+from vitrine.plans.products import customers_by_state
 from vitrine.sources.warehouse import Warehouse
-from vitrine.streaming.runner import run_to_end, start
-
-# Tie-break columns after landed_at, in the ingest order.
-_TIE_COLUMNS = [c for c in specs.CUSTOMER_COLUMNS if c != "customer_id"] + ["source_file"]
-STATE_SCHEMA = "landed_us long, " + ", ".join(f"{c} string" for c in _TIE_COLUMNS)
-DELTA_SCHEMA = "customer_state string, delta long"
-_EPOCH = _dt.datetime(1970, 1, 1)
-
-
-def _rank(landed_us, values) -> tuple:
-    """Sort key of a landed row: newest first, then each column ascending, nulls last."""
-    head = (landed_us is None, -(landed_us or 0))
-    return head + tuple((v is None, v or "") for v in values)
-
-
-def _best_landed(pdf: pd.DataFrame) -> tuple | None:
-    """The best landed row of a batch, reading each column once."""
-    landed_col = pdf["landed_us"].tolist()
-    value_cols = [pdf[c].tolist() for c in _TIE_COLUMNS]
-    best = None
-    for i, landed in enumerate(landed_col):
-        landed = None if landed is None or landed != landed else int(landed)
-        values = [None if (v := col[i]) is None or v != v else v for col in value_cols]
-        cand = (_rank(landed, values), landed, values)
-        if best is None or cand[0] < best[0]:
-            best = cand
-    return best
-
-
-def customer_moves(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per customer: keep its current row, emit state deltas when it moves."""
-    stored = None
-    if state.exists:
-        landed, *values = state.get
-        stored = (_rank(landed, values), landed, list(values))
-    best = stored
-    for pdf in batches:
-        cand = _best_landed(pdf)
-        if cand is not None and (best is None or cand[0] < best[0]):
-            best = cand
-    if best is stored:
-        return
-    state.update((best[1], *best[2]))
-    state_at = _TIE_COLUMNS.index("customer_state")
-    old = stored[2][state_at] if stored is not None else None
-    new = best[2][state_at]
-    if stored is not None and old == new:
-        return
-    states = ([old] if stored is not None else []) + [new]
-    deltas = ([-1] if stored is not None else []) + [1]
-    yield pd.DataFrame({"customer_state": states, "delta": deltas})
+from vitrine.streaming.versions import keep_versions
 
 
 def count_states(
     landing: DataFrame, warehouse: Warehouse, as_of: _dt.date = specs.DEFAULT_AS_OF
 ) -> DataFrame:
     """Drain a customer landing stream; return customers per state for ``as_of``."""
-    good = landing.where(
-        F.col("customer_id").isNotNull()
-        & F.col("customer_unique_id").isNotNull()
-        & F.col("customer_state").isNotNull()
-    ).select(
+    customers = keep_versions(
+        good_customer_rows(landing),
         "customer_id",
-        F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), "landed_at")
-        .alias("landed_us"),
-        *_TIE_COLUMNS,
-    )
-    deltas = good.groupBy("customer_id").applyInPandasWithState(
-        customer_moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    out = f"{warehouse.root}/_deltas/customer_state"
-    run_to_end(
-        [
-            start(
-                deltas.writeStream.format("parquet").option("path", out),
-                warehouse.checkpoint("customer_state_counts"),
-            )
-        ]
-    )
-    return (
-        landing.sparkSession.read.schema(DELTA_SCHEMA)
-        .parquet(out)
-        .groupBy("customer_state")
-        .agg(F.sum("delta").alias("total_clientes"))
-        .where(F.col("total_clientes") > 0)
-        .select("customer_state", "total_clientes", F.lit(as_of).alias("data_referencia"))
+        CUSTOMER_ORDER,
+        ["customer_state"],
+        f"{warehouse.root}/_current/customers",
+        warehouse.checkpoint("current_customers"),
     )
+    return customers_by_state(customers, as_of)
