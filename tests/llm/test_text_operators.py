@@ -8,6 +8,7 @@ import json
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from vitrine.llm import bpe, cascade, chat, exact, language, near, packing, quality, spans, stages, toxicity
+from vitrine.llm import bpe, cascade, chat, exact, frames, language, near, packing, quality, spans, stages, toxicity
 from vitrine.llm.jobs import tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -296,3 +297,29 @@ def test_stages_keep_columns(spark, docs):
     assert sorted(r.doc_id for r in once.collect()) == [0, 2, 3, 4, 5, 6, 7, 9, 10, 11]
     for stage in (stages.identify_language, stages.drop_near_copies, stages.remove_repeated_passages):
         assert stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), source).columns == [*docs.columns, "lang"]
+
+
+def test_the_language_stage_sends_each_text_once(spark):
+    rows = [(1, "The Dog with the CAT", "en"), (2, "Die Katze ÜBER dem Hund", "de"), (3, "12 !", "de"), (4, None, "en")]
+    made = stages.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    sent = re.search(r"MapInArrow run\((.*?)\)", made._jdf.queryExecution().optimizedPlan().toString())[1]
+    assert len(re.findall("text|body|lower", sent)) == 1
+    assert sorted(map(tuple, made.collect())) == rows[:2]
+
+
+def test_a_python_worker_keeps_the_tables_of_one_operator_only():
+    class Tables(list):
+        """Can be watched by a weak reference."""
+
+    def encoder(words):
+        return Tables(words)
+
+    def parser(words):
+        assert held() is None  # gone before the next are made
+        return Tables(words)
+
+    first = frames.prepared(encoder, ("a", "b"))
+    assert frames.prepared(encoder, ("a", "b")) is first
+    held = weakref.ref(first)
+    del first
+    assert frames.prepared(parser, ("a", "b")) == ["a", "b"]

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from vitrine.llm.frames import map_texts
+from vitrine.llm.frames import map_texts, prepared
 
 #: Encodings kept by a task; beyond, those not used since go.
 KNOWN_PIECES = 700_000
@@ -233,7 +232,6 @@ class WordBpe:
         return " ".join(self.text_of[np.frombuffer(ids, "<u4")].tolist())
 
 
-@lru_cache(maxsize=2)
 def load(definition: str) -> WordBpe:
     return WordBpe(json.loads(definition))
 
@@ -255,7 +253,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", decoded: bool =
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def start():
-        bpe = load(shared.value)
+        bpe = prepared(load, shared.value)
 
         def make(texts: pa.Array) -> list[pa.Array]:
             ids = bpe.encode(texts.to_pylist())

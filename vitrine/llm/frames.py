@@ -16,31 +16,50 @@ from vitrine.sources.workspace import new_run_dir, shared_dir
 TEXT = "__text"
 
 
-def map_texts(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[pa.Array], list[pa.Array]]], group_bytes: int = GROUP_BYTES) -> DataFrame:
+def map_texts(df: DataFrame, text: str, new: str, start: Callable[[], Callable[[pa.Array], list[pa.Array]]], group_bytes: int = GROUP_BYTES, keep_text: bool = False) -> DataFrame:
     """``df`` without its text column, with the columns that a function makes of each text.
 
     ``new`` declares the new columns in DDL; a column of ``df`` with the same
     name is replaced. ``start`` runs once in each task and returns the function,
     which gets the texts of about ``group_bytes`` at a time (null: empty) and
-    returns one array for each new column.
+    returns one array for each new column. With ``keep_text`` the text stays as it is,
+    and travels once for both uses.
     """
     fields = T.StructType.fromDDL(new)
-    kept = [c for c in df.columns if c != text and c not in fields.names]
-    source = df.select(*kept, F.coalesce(F.col(text), F.lit("")).alias(TEXT))
-    schema = T.StructType([*source.schema.fields[:-1], *fields])
+    kept = [c for c in df.columns if (keep_text or c != text) and c not in fields.names]
+    source = df.select(*kept) if keep_text else df.select(*kept, F.coalesce(F.col(text), F.lit("")).alias(TEXT))
+    at = kept.index(text) if keep_text else len(kept)
+    schema = T.StructType([*source.schema.fields[: len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = start()
         for batch in batches:
-            texts = batch.column(len(kept))
+            texts = batch.column(at)
             for rows, _, _ in byte_groups(texts, group_bytes):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                made = make(part.column(len(kept)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
+                made = make(part.column(at).fill_null(""))
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *made], names=schema.names)
+        # The worker waits for its next task, maybe of another job; until then others can use the memory.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 
 
+_ready: list[tuple] = []
+
+
+def prepared(make: Callable, source: object) -> object:
+    """``make(source)``, made once in each Python worker for as long as it asks for nothing else.
+
+    Workers outlive their jobs. Only the latest result is kept, so that the tables of one
+    operator take no memory from the next.
+    """
+    if not _ready or _ready[0][:2] != (make, source):
+        _ready.clear()  # first, so that both are never held at once
+        _ready.append((make, source, make(source)))
+    return _ready[0][2]
+
+
 #: Longer texts are only learned from where there are too few others, so that a sample of
 #: whole texts stays small.
 LONG = 20_000

@@ -8,15 +8,13 @@ the fewest phrases, normalised by the bits that a phrase costs.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat import byte_groups
-from vitrine.llm.frames import map_texts
+from vitrine.llm.frames import map_texts, prepared
 
 #: Texts are parsed in strips of so many bytes, side by side.
 STRIP = 256
@@ -128,13 +126,12 @@ class CrossParser:
         return out
 
 
-@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
 
-def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``lang_pred`` and ``score``.
+def identify(docs: DataFrame, samples: dict[str, str], text: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, and without its text unless ``keep_text`` is set.
 
     ``score`` is the second best language's cost as a share of the best two: from
     0.5 (no difference) to 1. A text that is null or has no letter, or any text if
@@ -145,11 +142,13 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(tuple(samples.items()))
 
     def start():
-        p = _parser(shared.value)
+        p = prepared(_parser, shared.value)
 
         def make(texts: pa.Array) -> list[pa.Array]:
             names, scores = [], []
-            for _, data, bounds in byte_groups(texts, 1 << 20):
+            # Lowered here, so that no second copy of the texts travels to the tasks.
+            lower = [t.decode(errors="replace").lower().encode() for t in texts.cast(pa.large_binary()).to_pylist()]
+            for _, data, bounds in byte_groups(pa.array(lower, pa.large_binary()), 1 << 20):
                 if not p.languages:
                     names += [UNKNOWN] * (len(bounds) - 1)
                     scores += [0.0] * (len(bounds) - 1)
@@ -167,8 +166,8 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
         return make
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    source = docs.withColumns({"__letters": letters, "__lower": F.lower(text)}).drop(text)
-    found = map_texts(source, "__lower", "lang_pred string, score double", start, group_bytes=1 << 20)
+    source = docs.withColumn("__letters", letters)
+    found = map_texts(source, text, "lang_pred string, score double", start, 1 << 20, keep_text)
     return found.withColumns(
         {
             "lang_pred": F.when(F.col("__letters"), F.col("lang_pred")).otherwise(UNKNOWN),

@@ -34,9 +34,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, source: str) -> Data
     def work(rows: DataFrame) -> DataFrame:
         if not samples:
             return rows.filter(F.col("text").rlike(r"\p{L}"))
-        found = language.identify(rows.withColumn("__body", F.col("text")), samples)
+        found = language.identify(rows, samples, keep_text=True)
         found = found.filter(F.col("lang_pred") != language.UNKNOWN).drop("lang")
-        return found.withColumnsRenamed({"__body": "text", "lang_pred": "lang"})
+        return found.withColumnRenamed("lang_pred", "lang")
 
     return _under_plain_names(docs, work, "lang")
 
